@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.operators.upsert import conflicts, upsert
+from tillroll.operators.upsert import upsert
 from tillroll.plans import load, modeling
 from tillroll.plans.load import MERGE_RULES, gold_columns
 from tillroll.plans.pipeline import clean, model, next_day_star_from_folder, star_from_folder
@@ -146,37 +146,6 @@ def merge_dim_distributions(spark: SparkSession, folder: str) -> DataFrame:
     return _merge("dim_distributions", dims, dims)
 
 
-def merge_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Target rows that several source rows would match (every 97th order doubled)."""
-    fact = star_from_folder(spark, folder).fact_order_items
-    source = fact.unionByName(fact.where(F.col("order_id") % 97 == 0))
-    keys, _, scope = MERGE_RULES["fact_order_items"]
-    return conflicts(fact, source, keys, scope).select("order_id", "product_key", "match_count")
-
-
-def publish_all_or_none(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish day 1, then try day 2 with a conflicting source: the failed
-    merge publishes nothing, and readers keep seeing day 1's four tables."""
-    lake = _lake(spark, "publish")
-    warehouse = Warehouse(spark, f"{lake}/warehouse")
-    day1 = model(clean(read_sources(spark, folder))).as_dict()
-    first = warehouse.publish(day1)
-    bad = dict(model(clean(read_next_day_sources(spark, folder))).as_dict())
-    fact = bad["fact_order_items"]
-    bad["fact_order_items"] = fact.unionByName(fact)
-    published = True
-    try:
-        warehouse.publish(load.merge_tables(warehouse.tables(), bad))
-    except Exception:
-        published = False
-    visible = warehouse.current_version()
-    counts = load._counts(warehouse.tables(visible), "table_name", "rows")
-    return counts.select(F.lit(visible).alias("version"),
-                         F.lit(visible == first).alias("is_first_run"),
-                         F.lit(published).alias("second_run_published"),
-                         "table_name", "rows")
-
-
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "fact-by-day") + "/fact_order_items"
     fact = star_from_folder(spark, folder).fact_order_items
