@@ -34,18 +34,20 @@ def _stream(spark: SparkSession, folder: str, fields, extra: str = "") -> DataFr
 def item_line_stream(items: DataFrame) -> DataFrame:
     """Running line state per (order_id, product_id) over an item stream.
 
-    Repeated rows of one item id count once (streaming deduplication); a
-    row without an id always counts, so it gets a fresh tag. The survivor
-    is a running ``min`` over the ordering struct, kept in operator state.
+    The survivor is a running ``min`` over the ordering struct of every
+    arriving row; units are the distinct item ids seen on the line (a set
+    bounded by the line's units) plus one per row without an id. Both live
+    in checkpointed operator state.
     """
     keyed = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    tagged = keyed.withColumn("_unit", F.coalesce(F.col("id").cast("string"), F.expr("uuid()")))
-    units = tagged.dropDuplicates(["order_id", "product_id", "_unit"])
     carry = ["id", "created_at", "user_id", "status", "shipped_at", "delivered_at",
              "returned_at", "sale_price"]
     ordering = ordering_struct(cleaning.ITEM_SURVIVOR_ORDER, F.struct(*carry))
-    return units.groupBy(*cleaning.ITEM_KEYS).agg(
-        F.min(ordering).alias("_best"), F.count(F.lit(1)).cast("int").alias("item_quantity"))
+    lines = keyed.groupBy(*cleaning.ITEM_KEYS).agg(
+        F.min(ordering).alias("_best"), F.collect_set("id").alias("_ids"),
+        F.count_if(F.col("id").isNull()).alias("_unnamed"))
+    return lines.select(*cleaning.ITEM_KEYS, "_best",
+                        (F.size("_ids") + F.col("_unnamed")).cast("int").alias("item_quantity"))
 
 
 def _silver_lines(lines: DataFrame, clean_orders: DataFrame) -> DataFrame:
