@@ -17,6 +17,6 @@ JOBS = {
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder_fixture", ["sf_small", "odd_dir"])
-def test_report_matches_reference(spark, request, name, folder_fixture):
+def test_report_matches_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(JOBS[name](spark, folder), folder, reference_sql(name))

@@ -41,16 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered as the session's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     try:
-        current = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
+        current = context.getCheckpointDir()
     except Exception:  # Spark Connect sessions have no SparkContext
-        current = None
+        context, current = None, None
+    if configured:
+        if context is not None and not current:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     folder = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
