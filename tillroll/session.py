@@ -36,9 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Work tables, zone folders of ad-hoc runs and stream checkpoints live under
-    it, so that they survive the loss of any executor. A session without the
-    setting (a test, a notebook) gets a fresh private folder, which is then
-    registered as the session's checkpoint folder.
+    it, so that they survive the loss of any executor. A local session without
+    the setting (a test, a notebook) gets a fresh private folder, which is then
+    registered as the session's checkpoint folder. On a cluster the setting is
+    required: executors cannot see each other's temporary folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not spark.conf.get("spark.master", "").startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     if context is not None:
         context.setCheckpointDir(folder)
