@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import new_run_folder
 
+PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus. Python workers will look for this package where the caller found it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_FOLDER)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
