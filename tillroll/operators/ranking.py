@@ -3,7 +3,9 @@
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 task. ``with_positions`` instead range-partitions the rows, numbers them
 inside each partition and adds the row counts of all earlier partitions,
-which is one small table with one row per partition.
+which is one small table with one row per partition. Spark samples the rows
+anew to find the ranges each time it partitions, so the partitioned rows are
+kept in a reliable checkpoint, and both the rows and the counts come from it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillroll.session import checkpoint_root
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                    total_name: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -23,10 +27,12 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
     tagged = (ranged
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint())
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
