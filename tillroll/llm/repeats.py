@@ -7,14 +7,14 @@ Hits are then extended to all runs of 13 words that contain them, and such a run
 removed wherever an earlier document has it. Overlapping runs cover a passage whole,
 which gives the maximal exact repeats.
 
-No pairs of documents are formed. The index holds each block's smallest and largest
-document, and each run's smallest document. Hashes travel packed: one row holds those
-of many documents for one part of the index, four bytes for a look-up, eight for a run.
+No pairs of documents are formed. Documents are dealt into homes of bounded size, and a
+home sends each distinct hash once, however many of its documents have it. The index is
+dealt into parts by hash and answers homes, so a passage that a third of all documents
+share costs a few bytes for each home. Hashes travel packed, four bytes for a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -23,174 +23,159 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.storage import read_table
-from tillroll.llm.words import mix, run_hashes, slices, whole_runs, word_hashes
+from tillroll.llm.words import run_hashes, slices, whole_runs, word_hashes
 
 RUN = 13
 BLOCK = 7
-#: Text whose hashes make one part of the index: about 4 million words.
-TEXT_PER_PART = 24_000_000
-PACKED = "part int, doc_ids binary, counts binary, hashes binary"
-HITS = "doc_id long, hashes binary"
-
-
-def _packed(doc_ids: np.ndarray, rows: np.ndarray, hashes: np.ndarray, part: np.ndarray,
-            values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each part: which documents have hashes there, how many each, and the hashes."""
-    order = np.argsort(part, kind="stable")
-    parts, starts = np.unique(part[order], return_index=True)
-    out = []
-    for number, at in zip(parts, np.split(order, starts[1:])):
-        counts = np.bincount(rows[at], minlength=len(doc_ids))
-        there = counts > 0
-        out.append((int(number), doc_ids[there].tobytes(), counts[there].astype(np.uint32).tobytes(), values[at].tobytes()))
-    if out:
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if k else pa.int32()) for k, x in enumerate(zip(*out))],
-                                         ["part", "doc_ids", "counts", "hashes"])
-
-
-def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a part, and the document of each."""
-    joined = [np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-              for name, dtype in (("hashes", kind), ("doc_ids", np.int64), ("counts", np.uint32))]
-    return joined[0], np.repeat(joined[1], joined[2])
-
-
-def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pa.Table:
-    """A row for each run of equal documents, with its hashes."""
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
-    ends = np.append(first, len(docs)).astype(np.int32) * hashes.itemsize
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(hashes))])
-    return pa.table({"doc_id": pa.array(docs[first], pa.int64()), "hashes": packed})
-
-
-def _anchors(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype(np.uint32) << np.uint32(1)
-
-
-def _probes(parts: int):
-    """Every run of 7 words, marked where it is one of the document's own blocks."""
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch["text"]):
-                words, bounds = word_hashes(texts)
-                rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                runs = np.flatnonzero(whole_runs(bounds, BLOCK))
-                hashes, rows = run_hashes(words, BLOCK)[runs], rows[runs]
-                own = (runs - bounds[rows]) % BLOCK == 0
-                ids = batch["doc_id"].slice(at, len(texts)).to_numpy()
-                yield from _packed(ids, rows, hashes, (hashes % np.uint64(parts)).astype(np.uint32), _anchors(hashes) | own)
+#: Bytes of text that make one home, and one part of the index: about 3 million words.
+TEXT_PER_HOME = 16_000_000
+
+
+def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a home, their bounds for each document, and each word's row."""
+    found = [word_hashes(part) for chunk in texts.chunks for _, part in slices(chunk)]
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in found]))])
+    return np.concatenate([h for h, _ in found]), bounds, np.repeat(np.arange(len(texts)), np.diff(bounds))
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal values together, where each begins in it, and how many there are."""
+    order = np.argsort(values, kind="stable")
+    new = np.ones(len(values), bool)
+    new[1:] = values[order[1:]] != values[order[:-1]]
+    first = np.flatnonzero(new)
+    return order, first, np.diff(np.append(first, len(values)))
+
+
+def _packed(to: str, keys: np.ndarray, columns: dict[str, np.ndarray], **constant: int) -> pa.Table:
+    """One row for each key, with the bytes of its values in every column."""
+    order, first, _ = _grouped(keys)
+    out = {name: pa.array(np.full(len(first), value), pa.int32()) for name, value in constant.items()}
+    out[to] = pa.array(keys[order][first], pa.int32())
+    for name, values in columns.items():
+        ends = np.append(first, len(keys)).astype(np.int32) * values.itemsize
+        out[name] = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(values[order])])
+    return pa.table(out)
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
+def _homes(table: pa.Table) -> np.ndarray:
+    """The home that sent each hash of a part."""
+    width = 4 if "documents" not in table.column_names else 8
+    return np.repeat(table["home"].to_numpy(), pc.binary_length(table["hashes"]).to_numpy() // width)
+
+
+def _probe(parts: int):
+    """Each distinct run of 7 words of a home, marked if it is one of a document's own blocks
+    (bit 0) and if several documents have it (bit 1)."""
+    def probe(table: pa.Table) -> pa.Table:
+        words, bounds, rows = _words(table["text"])
+        runs = np.flatnonzero(whole_runs(bounds, BLOCK))
+        hashes, rows = run_hashes(words, BLOCK)[runs], rows[runs]
+        own = (runs - bounds[rows]) % BLOCK == 0
+        order, first, _ = _grouped(hashes)
+        if not len(first):
+            return _packed("part", hashes.astype(np.int32), {"hashes": hashes.astype(np.uint32)}, home=0)
+        own = np.logical_or.reduceat(own[order], first)
+        several = np.minimum.reduceat(rows[order], first) < np.maximum.reduceat(rows[order], first)
+        hashes = hashes[order][first]
+        values = ((hashes >> np.uint64(34)) << np.uint64(2)).astype(np.uint32) | own | (several.astype(np.uint32) << 1)
+        return _packed("part", (hashes % np.uint64(parts)).astype(np.int32), {"hashes": values}, home=table["home"][0].as_py())
 
     return probe
 
 
 def _look_up(table: pa.Table) -> pa.Table:
-    """The look-ups that meet a block of another document."""
-    values, docs = _unpacked(table, np.uint32)
-    own = (values & 1).astype(bool)
-    values = values >> 1
-    order = np.argsort(values[own], kind="stable")
-    blocks, first = np.unique(values[own][order], return_index=True)
-    if not len(blocks):
-        return _by_document(docs[:0], values[:0])
-    least, most = (f.reduceat(docs[own][order], first) for f in (np.minimum, np.maximum))
-    at = np.minimum(np.searchsorted(blocks, values), len(blocks) - 1)
-    hit = (blocks[at] == values) & ((least[at] != docs) | (most[at] != docs))
-    return _by_document(docs[hit], values[hit])
-
-
-def _found(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Marks the values that are in the lists of hashes of their own row."""
-    lists = lists.to_pylist()
-    per_row = [b"".join(x) if x else b"" for x in lists]
-    wanted = np.frombuffer(b"".join(per_row), values.dtype).astype(np.uint64)
-    owner = np.repeat(np.arange(len(lists)), [len(x) // values.itemsize for x in per_row])
-    salt = lambda row: mix(row.astype(np.uint64) + np.uint64(1))
-    return np.isin(values.astype(np.uint64) + salt(rows), wanted + salt(owner))
-
-
-def _extended(parts: int):
-    """All runs of 13 words around the hits."""
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch["text"]):
-                words, bounds = word_hashes(texts)
-                rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                blocks = run_hashes(words, BLOCK)
-                hit = _found(rows[:len(blocks)], _anchors(blocks) >> 1, batch["hits"].slice(at, len(texts)))
-                runs = np.flatnonzero(whole_runs(bounds, RUN))
-                near = np.concatenate([[0], np.cumsum(hit)])
-                runs = runs[near[runs + RUN - BLOCK + 1] > near[runs]]
-                hashes = run_hashes(words, RUN)[runs]
-                ids = batch["doc_id"].slice(at, len(texts)).to_numpy()
-                yield from _packed(ids, rows[runs], hashes, (hashes % np.uint64(parts)).astype(np.uint32), hashes)
+    """The runs of 7 words that are a block somewhere and occur in several documents."""
+    values, homes = _unpacked(table, "hashes", np.uint32), _homes(table)
+    blocks = values >> 2
+    order, first, times = _grouped(blocks)
+    hit = np.zeros(len(values), bool)
+    if len(first):
+        marks = np.bitwise_or.reduceat(values[order] & 3, first)
+        hit[order] = np.repeat((marks & 1 > 0) & ((marks & 2 > 0) | (times > 1)), times)
+    return _packed("home", homes[hit], {"hashes": blocks[hit]})
+
+
+def _extend(parts: int):
+    """All runs of 13 words of a home around its hits, with the first document that has each."""
+    def extend(table: pa.Table, hits: pa.Table) -> pa.Table:
+        wanted = _unpacked(hits, "hashes", np.uint32)
+        words, bounds, rows = _words(table["text"]) if len(table) else (np.zeros(0, np.uint64), np.zeros(1, int), None)
+        near = np.concatenate([[0], np.cumsum(np.isin((run_hashes(words, BLOCK) >> np.uint64(34)).astype(np.uint32), wanted))])
+        runs = np.flatnonzero(whole_runs(bounds, RUN))
+        runs = runs[near[runs + RUN - BLOCK + 1] > near[runs]]
+        if not len(runs):
+            nothing = np.zeros(0, np.int64)
+            return _packed("part", nothing, {"hashes": nothing, "documents": nothing}, home=0)
+        hashes, ids = run_hashes(words, RUN)[runs], table["doc_id"].to_numpy()[rows[runs]]
+        order, first, _ = _grouped(hashes)
+        hashes, least = hashes[order][first], np.minimum.reduceat(ids[order], first)
+        return _packed("part", (hashes % np.uint64(parts)).astype(np.int32), {"hashes": hashes, "documents": least},
+                       home=table["home"][0].as_py())
 
     return extend
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """The runs that a document with a smaller id has too."""
-    hashes, docs = _unpacked(table, np.uint64)
-    order = np.argsort(hashes, kind="stable")
-    runs, first = np.unique(hashes[order], return_index=True)
-    if not len(runs):
-        return _by_document(docs, hashes)
-    least = np.empty(len(docs), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(docs))))
-    late = least < docs
-    return _by_document(docs[late], hashes[late])
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, texts in slices(batch["text"]):
-            words, bounds = word_hashes(texts)
-            count = np.diff(bounds)
-            rows = np.repeat(np.arange(len(texts)), count)
-            runs = np.flatnonzero(whole_runs(bounds, RUN))
-            runs = runs[_found(rows[runs], run_hashes(words, RUN)[runs], batch["repeats"].slice(at, len(texts)))]
-            change = np.zeros(len(words) + 1, np.int64)
-            change[runs] += 1
-            np.subtract.at(change, runs + RUN, 1)
-            kept = np.cumsum(change)[:-1] == 0
-            copy = batch["copy"].slice(at, len(texts)).to_numpy(zero_copy_only=False)
-            kept &= ~(copy & (count >= RUN))[rows]
-            left = np.concatenate([[0], np.cumsum(kept)])[bounds]
-            out = []
-            for row, text in enumerate(pc.cast(texts, pa.binary()).to_pylist()):
-                found = (text or b"").split()
-                if left[row + 1] - left[row] < count[row]:
-                    found = compress(found, kept[bounds[row]:bounds[row + 1]])
-                out.append(b" ".join(found))
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].slice(at, len(texts)), pa.array(count, pa.int64()),
-                pa.array(count - np.diff(left), pa.int64()), pa.array(out, pa.binary()).cast(pa.string()),
-            ], ["doc_id", "n_words", "n_removed", "text"])
+    """For each home, the runs that an earlier document of another home has."""
+    hashes, documents, homes = _unpacked(table, "hashes", np.uint64), _unpacked(table, "documents", np.int64), _homes(table)
+    late = _after_first(hashes, documents)
+    return _packed("home", homes[late], {"hashes": hashes[late]})
+
+
+def _after_first(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Marks the hashes that a smaller document has too."""
+    order, first, times = _grouped(hashes)
+    late = np.zeros(len(hashes), bool)
+    if len(first):
+        late[order] = documents[order] > np.repeat(np.minimum.reduceat(documents[order], first), times)
+    return late
+
+
+def _cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
+    """The documents of a home without the words that repeats cover."""
+    ids = table["doc_id"].to_numpy()
+    words, bounds, rows = _words(table["text"])
+    runs = np.flatnonzero(whole_runs(bounds, RUN))
+    hashes = run_hashes(words, RUN)[runs]
+    runs = runs[np.isin(hashes, _unpacked(repeats, "hashes", np.uint64)) | _after_first(hashes, ids[rows[runs]])]
+    change = np.zeros(len(words) + 1, np.int64)
+    change[runs] += 1
+    change[runs + RUN] -= 1
+    kept = np.cumsum(change)[:-1] == 0
+    count, left = np.diff(bounds), np.diff(np.concatenate([[0], np.cumsum(kept)])[bounds])
+    out = []
+    for row, text in enumerate(pc.cast(table["text"], pa.binary()).to_pylist()):
+        found = (text or b"").split()
+        out.append(b" ".join(found if left[row] == count[row] else compress(found, kept[bounds[row]:bounds[row + 1]])))
+    return pa.table({"doc_id": table["doc_id"], "n_words": pa.array(count, pa.int64()),
+                     "n_removed": pa.array(count - left, pa.int64()), "text": pa.array(out, pa.binary()).cast(pa.string())})
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)``: each text without the passages of earlier documents.
 
     A passage of 13 or more words is removed where a document with a smaller doc_id
-    has it. What is left is joined by single spaces. NULL texts have no words. doc_ids
-    are expected to be unique; rows without one are left out. A text that equals an
-    earlier one goes by that alone: all its words are removed if it has 13 of them.
+    has it. What is left is joined by single spaces. NULL texts have no words. Rows
+    with the same doc_id count as one document, and rows without one are left out.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     size, = texts.agg(F.sum(F.octet_length("text"))).first()
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size or 0) // TEXT_PER_PART + 1)
-    keyed = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
-    firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = keyed.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy"))
-
-    hits = (texts.mapInArrow(_probes(parts), PACKED).groupBy("part").applyInArrow(_look_up, HITS)
-            .groupBy("doc_id").agg(F.collect_list("hashes").alias("hits")).join(copies, "doc_id", "left_anti"))
-    by_id = texts.repartition(parts, "doc_id")  # both joins read this one shuffle
-    repeats = (by_id.join(hits, "doc_id").mapInArrow(_extended(parts), PACKED)
-               .groupBy("part").applyInArrow(_earlier, HITS)
-               .groupBy("doc_id").agg(F.collect_list("hashes").alias("repeats")))
-    return (by_id.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")
-            .select("doc_id", "text", "repeats", F.coalesce("copy", F.lit(False)).alias("copy"))
-            .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size or 0) // TEXT_PER_HOME + 1)
+    # the three steps below that need texts read this one shuffle
+    texts = texts.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(parts, "home")
+    answer = "home int, hashes binary"
+    hits = (texts.groupBy("home").applyInArrow(_probe(parts), "home int, part int, hashes binary")
+            .groupBy("part").applyInArrow(_look_up, answer))
+    repeats = (texts.groupBy("home").cogroup(hits.groupBy("home"))
+               .applyInArrow(_extend(parts), "home int, part int, hashes binary, documents binary")
+               .groupBy("part").applyInArrow(_earlier, answer))
+    return (texts.groupBy("home").cogroup(repeats.groupBy("home"))
+            .applyInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))
 
 
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
