@@ -8,11 +8,13 @@ probability Jaccard similarity of the documents. A shingle stops once it is late
 than every register's first arrival.
 
 Bands of registers give candidates: documents that agree in a whole band meet in a
-bucket. A bucket is never paired off. Its members are compared with one of them,
-chosen at random; those that are not similar to it go on with another, until nobody
-is left. Other bands choose other members. Comparisons use the low bytes of all
-registers, corrected for chance agreement. Similar documents are then joined to
-classes. Equal texts are found by their digest first and take part once.
+bucket. Its members are first compared with one of them, chosen at random, and those
+similar to it need no more of this bucket; other bands choose other members. So large
+groups of copies cost one comparison for each member. The few that are left are compared
+with each other in blocks of bounded size, which return only the links that connect them,
+not all pairs. Comparisons use the low bytes of all registers, corrected for chance
+agreement. Linked documents are then joined to classes. Equal texts are found by their
+digest first and take part once.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SHINGLE = 5
 REGISTERS = 256
 BAND = 8
 SIMILARITY = 0.8
+#: Members of a bucket that are compared with each other in one task, with as many others.
+BLOCK = 1000
 SIGNED = "doc_id long, digest binary, bands array<long>, sketch binary"
 
 
@@ -107,27 +111,46 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(1) - 1 / 256) / (1 - 1 / 256))
 
 
+def _met(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare each bucket's members with one of them: links found, and members left over."""
+    centres = (members.groupBy("bucket")
+               .agg(F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("least"), F.count("*").alias("n"))
+               .where("n > 1").select("bucket", F.col("least.doc_id").alias("centre")))
+    met = stored(members.join(centres, "bucket").where("doc_id <> centre"), "near-met")
+    judged = stored(
+        met.select("doc_id", "centre").distinct().join(sketches, "doc_id")
+        .join(sketches.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("other")), "centre")
+        .select("doc_id", "centre", (likeness("sketch", "other") >= SIMILARITY).alias("similar")), "near-judged")
+    left = met.join(judged.where("not similar"), ["doc_id", "centre"], "left_semi").select("doc_id", "bucket")
+    return judged.where("similar").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")), left
+
+
+def _connect(group: pa.Table) -> pa.Table:
+    """Links that connect the similar documents of one block."""
+    ids = group["doc_id"].to_numpy()
+    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), REGISTERS)
+    enough = REGISTERS * (SIMILARITY * (1 - 1 / 256) + 1 / 256)
+    part, links = np.arange(len(ids)), []
+    for row in range(1, len(ids)):
+        similar = np.flatnonzero((sketches[:row] == sketches[row]).sum(1) >= enough)
+        parts, first = np.unique(part[similar], return_index=True)
+        links += [(ids[row], ids[x]) for x in similar[first]]
+        if len(parts):
+            part[np.isin(part, parts)] = row
+    return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
+
+
 def _links(distinct: DataFrame) -> DataFrame:
     """Pairs (u, v) of similar documents that connect every bucket's similar members."""
     sketches = distinct.select("doc_id", "sketch")
-    members = stored(distinct.select("doc_id", F.explode("bands").alias("bucket")), "near-members")
-    links = None
-    while True:
-        centres = (members.groupBy("bucket")
-                   .agg(F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("least"), F.count("*").alias("n"))
-                   .where("n > 1").select("bucket", F.col("least.doc_id").alias("centre")))
-        met = stored(members.join(centres, "bucket").where("doc_id <> centre"), "near-met")
-        if met.isEmpty():
-            return links if links is not None else met.select(F.col("doc_id").alias("u"), F.col("centre").alias("v"))
-        pairs = met.select("doc_id", "centre").distinct()
-        judged = stored(
-            pairs.join(sketches, "doc_id")
-            .join(sketches.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("other")), "centre")
-            .select("doc_id", "centre", (likeness("sketch", "other") >= SIMILARITY).alias("similar")), "near-judged")
-        new = judged.where("similar").select(F.col("doc_id").alias("u"), F.col("centre").alias("v"))
-        links = new if links is None else links.union(new)
-        members = stored(met.join(judged.where("not similar"), ["doc_id", "centre"], "left_semi")
-                         .select("doc_id", "bucket"), "near-members")
+    links, left = _met(stored(distinct.select("doc_id", F.explode("bands").alias("bucket")), "near-members"), sketches)
+    counts = left.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    # every two blocks of a bucket meet once; nearly all buckets are one block
+    blocks = (left.join(counts.where("n > 1"), "bucket").withColumn("own", own)
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("bucket", "doc_id", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other")))
+    return links.union(blocks.join(sketches, "doc_id").groupBy("bucket", "one", "other").applyInArrow(_connect, "u long, v long"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
