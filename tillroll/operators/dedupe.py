@@ -13,17 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def ordering_struct(order_by: Sequence[str], payload: Column) -> Column:
+def ordering_struct(order_by: Sequence[str], payload: Column | None = None) -> Column:
     """Struct whose natural order is ascending ``order_by`` with NULLs last.
 
     Used with ``min``: each value is preceded by its NULL flag, so NULLs sort
-    after every value; the payload rides along as the last field.
+    after every value; a payload rides along as the last field.
     """
     fields = []
     for i, name in enumerate(order_by):
         fields.append(F.col(name).isNull().alias(f"_null{i}"))
         fields.append(F.col(name).alias(f"_value{i}"))
-    return F.struct(*fields, payload.alias("_row"))
+    return F.struct(*fields, *([] if payload is None else [payload.alias("_row")]))
 
 
 def survivor(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -40,10 +40,11 @@ def survivor(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     keys = list(keys)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     tie_break = [c for c in columns if c not in order_by]
-    ordering = ordering_struct(list(order_by) + tie_break, F.struct(*[F.col(c) for c in columns]))
-    best = df.groupBy(*keys).agg(F.min(ordering).alias("_best"), *extra_aggs)
+    compared = list(order_by) + tie_break
+    place = {c: i for i, c in enumerate(compared)}  # the row is rebuilt from what it was ordered by
+    best = df.groupBy(*keys).agg(F.min(ordering_struct(compared)).alias("_best"), *extra_aggs)
     extra_names = [c for c in best.columns if c not in keys and c != "_best"]
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns], *extra_names)
+    return best.select(*keys, *[F.col(f"_best._value{place[c]}").alias(c) for c in columns], *extra_names)
 
 
 def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
@@ -57,6 +58,6 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
     for i, col in enumerate(list(order_by) + [F.col(c) for c in columns]):
         fields.append(col.isNotNull().alias(f"_set{i}"))
         fields.append(col.alias(f"_value{i}"))
-    ordering = F.struct(*fields, F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    best = df.groupBy(*keys).agg(F.max(ordering).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best._value{len(order_by) + i}").alias(c)
+                                for i, c in enumerate(columns)])

@@ -10,9 +10,6 @@ from tillroll.functions.dates import date_key
 
 DEFAULT_START = dt.date(2016, 1, 1)
 DEFAULT_END = dt.date(2030, 12, 31)
-# A calendar is broadcast to every join that uses it; its row count is fixed
-# by its bounds, and this cap keeps it far below any broadcast limit.
-MAX_CALENDAR_DAYS = 200 * 366
 
 
 def _as_date(value: dt.date | str) -> dt.date:
@@ -27,9 +24,8 @@ def build_dim_date(spark: SparkSession, start: dt.date | str = DEFAULT_START,
     Sunday of the year are week 0); the ISO columns follow ISO 8601.
     """
     start, end = _as_date(start), _as_date(end)
-    days = (end - start).days + 1
-    if days < 1 or days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days is out of range")
+    if end < start:
+        raise ValueError(f"the calendar would end on {end}, before it starts on {start}")
     d = F.col("date_actual")
     base = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date_actual"))

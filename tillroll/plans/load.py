@@ -16,9 +16,11 @@ Layout under a lake root::
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tillroll.operators.quality import QualityGateError
 from tillroll.operators.upsert import Scope, upsert
@@ -66,6 +68,14 @@ def _counts(named: dict[str, DataFrame], name_col: str, count_col: str) -> DataF
 
 # -- stages ---------------------------------------------------------------------
 
+@contextmanager
+def _logged(df: DataFrame, stage: str, load_date: str, table: str) -> Iterator[DataFrame]:
+    """Log the rows of ``df`` that the write inside the block passes on."""
+    seen = Observation()
+    yield df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    log.info("%s %s %s: %d rows", stage, load_date, table, seen.get.get("rows", 0))
+
+
 def land(spark: SparkSession, sources: Sources, lake: str, load_date: str) -> dict[str, DataFrame]:
     """Land the five extracts as CSV; items only for the extracted orders."""
     landed = {}
@@ -73,7 +83,8 @@ def land(spark: SparkSession, sources: Sources, lake: str, load_date: str) -> di
         df = sources.table(table)
         if table == "order_items":
             df = cleaning.landed_items(df, sources.orders)
-        path = zones.land_csv(df, lake, load_date, table, SOURCE_FIELDS[table])
+        with _logged(df, "landed", load_date, table) as counted:
+            path = zones.land_csv(counted, lake, load_date, table, SOURCE_FIELDS[table])
         landed[table] = zones.read_csv(spark, path, SOURCE_FIELDS[table])
     return landed
 
@@ -96,7 +107,8 @@ def clean_zone(spark: SparkSession, lake: str, load_date: str) -> dict[str, Data
     written = {}
     for table, df in silver.items():
         path = zones.table_path(lake, zones.CLEAN, load_date, table)
-        zones.write_parquet(df, path)
+        with _logged(df, "cleaned", load_date, table) as counted:
+            zones.write_parquet(counted, path)
         written[table] = zones.read_parquet(spark, path)
     return written
 
@@ -115,7 +127,8 @@ def model_zone(spark: SparkSession, lake: str, load_date: str) -> dict[str, Data
     written = {}
     for table, df in star.items():
         path = zones.table_path(lake, zones.MODELING, load_date, table)
-        zones.write_parquet(df, path)
+        with _logged(df, "modelled", load_date, table) as counted:
+            zones.write_parquet(counted, path)
         written[table] = zones.read_parquet(spark, path)
     return written
 
@@ -169,7 +182,6 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
     """
     check_sources(spark, sources.as_dict())
     land(spark, sources, lake, load_date)
-    log.info("landed %s", load_date)
     if stop_after == "land":
         return LoadResult(load_date, "stopped", "land")
     clean_zone(spark, lake, load_date)
@@ -180,6 +192,9 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
         return LoadResult(load_date, "stopped", "model")
     report = load_gate_report(gold).collect()
     failed = [r for r in report if not r["success"]]
+    log.info("load gate %s: %d of %d rules failed", load_date, len(failed), len(report))
+    for rule in failed:
+        log.warning("load gate %s: failed %s", load_date, rule.asDict())
     if failed and enforce_gates:
         log.error("load gate failed %d rule(s) for %s", len(failed), load_date)
         return LoadResult(load_date, "failed", "load_gate", report)

@@ -150,9 +150,7 @@ def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "fact-by-day") + "/fact_order_items"
     fact = star_from_folder(spark, folder).fact_order_items
     write_partitioned_fact(fact, path)
-    write_partitioned_fact(spark.read.parquet(path).select(*gold_columns("fact_order_items")),
-                           path + "_rewritten")
-    return spark.read.parquet(path + "_rewritten").select(*gold_columns("fact_order_items"))
+    return spark.read.parquet(path).select(*gold_columns("fact_order_items"))
 
 
 def partitioned_fact_range_read(spark: SparkSession, folder: str) -> DataFrame:

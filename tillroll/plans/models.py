@@ -15,6 +15,7 @@ from tillroll.functions.dates import key_to_date
 from tillroll.functions.text import canonical_status
 from tillroll.plans.pipeline import star_from_folder
 from tillroll.plans.reports import LOAD_CUTOFF, buyer_lifetime
+from tillroll.session import checkpoint_root
 
 SEGMENTS = 4
 
@@ -53,7 +54,8 @@ RETURN_SCORE_START, RETURN_SCORE_END = "2024-07-01", "2024-11-30"
 
 
 def delivered_lines(fact: DataFrame, dim_products: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Delivered lines (Complete or Returned) with features known at shipment.
+    """Delivered lines (Complete or Returned) of known products and users, with
+    features known at shipment.
 
     No feature uses the status, the return date or anything recorded after
     delivery.
@@ -61,9 +63,9 @@ def delivered_lines(fact: DataFrame, dim_products: DataFrame, dim_users: DataFra
     status = canonical_status("status")
     lines = (fact.where(status.isin("Complete", "Returned"))
              .join(dim_products.select("product_key", "category", "department", "brand"),
-                   "product_key", "left")
+                   "product_key")
              .join(dim_users.select("user_key", "age", "gender", "traffic_source", "country"),
-                   "user_key", "left"))
+                   "user_key"))
     ship_days = F.datediff(key_to_date("shipped_at"), key_to_date("created_at"))
     return lines.select(
         "order_id", "product_key", "created_at_partition",
@@ -80,11 +82,14 @@ def delivered_lines(fact: DataFrame, dim_products: DataFrame, dim_users: DataFra
 
 def return_scores(lines: DataFrame) -> DataFrame:
     """Fit a logistic regression on early lines and score the later window."""
+    checkpoint_root(lines.sparkSession)
+    lines = lines.checkpoint()  # fitting reads them many times
     train = lines.where(F.col("created_at_partition") < F.lit(RETURN_TRAIN_END).cast("date"))
     score = lines.where(F.col("created_at_partition").between(
         F.lit(RETURN_SCORE_START).cast("date"), F.lit(RETURN_SCORE_END).cast("date")))
     categorical = ["category", "department", "gender", "traffic_source"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    stages = [StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                                 outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep"))
     stages.append(VectorAssembler(
@@ -103,35 +108,37 @@ def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return return_scores(delivered_lines(star.fact_order_items, star.dim_products, star.dim_users))
 
 
-def weekly_forecast(fact: DataFrame, dim_products: DataFrame, history_weeks: int = 8) -> DataFrame:
-    """Next week's units per category from weekly history.
+def weekly_forecast(fact: DataFrame, dim_products: DataFrame, cutoff: dt.date = LOAD_CUTOFF,
+                    half_life_weeks: float = 4.0) -> DataFrame:
+    """Next week's units per category: a straight line through all weeks of its history.
 
-    Holt-style estimate over the last ``history_weeks`` weeks: the recent
-    level (mean of the last four weeks) plus the average weekly change over
-    the window, never below zero. Weeks start on Monday.
+    A week weighs half as much as one ``half_life_weeks`` later. Weeks start on
+    Monday; the one that ``cutoff`` falls in is incomplete and is the one forecast.
+    Weeks without sales count as 0, and so does a forecast below zero.
     """
-    lines = fact.where(F.col("created_at_partition").isNotNull()).join(
-        dim_products.select("product_key", "category"), "product_key", "inner")
-    weekly = lines.groupBy("category", F.date_trunc("week", F.col("created_at_partition"))
-                           .cast("date").alias("week_start")).agg(
-        F.sum("item_quantity").cast("double").alias("units"))
-    # The weekly table has one row per category and week, so a window over
-    # all of it is small.
-    weekly = weekly.withColumn("_last", F.max("week_start").over(Window.partitionBy()))
-    recent = weekly.where(F.col("week_start") > F.date_sub("_last", 7 * history_weeks))
-    by_week = Window.partitionBy("category").orderBy("week_start")
-    with_change = recent.withColumn("_change", F.col("units") - F.lag("units").over(by_week))
-    level_window = Window.partitionBy("category").orderBy(F.col("week_start").desc())
-    ranked = with_change.withColumn("_age", F.row_number().over(level_window))
-    out = ranked.groupBy("category").agg(
-        F.max("_last").alias("_last"),
-        F.count(F.lit(1)).alias("weeks_of_history"),
-        F.avg(F.when(F.col("_age") <= 4, F.col("units"))).alias("recent_level"),
-        F.coalesce(F.avg("_change"), F.lit(0.0)).alias("weekly_trend"))
-    return out.select(
-        "category", F.date_add("_last", 7).alias("forecast_week"),
-        F.greatest(F.lit(0.0), F.col("recent_level") + F.col("weekly_trend")).alias("forecast_units"),
-        "recent_level", "weekly_trend", F.col("weeks_of_history").cast("int"))
+    this_week = F.date_trunc("week", F.lit(cutoff)).cast("date")
+    week = F.date_trunc("week", F.col("created_at_partition")).cast("date")
+    sold = (fact.join(dim_products.select("product_key", "category"), "product_key")
+            .groupBy("category", week.alias("week_start")).agg(F.sum("item_quantity").cast("double").alias("units"))
+            .where(F.col("week_start") < this_week))
+    weeks = sold.groupBy("category").agg(F.min("week_start").alias("_first")).select(
+        "category", F.explode(F.sequence("_first", F.date_sub(this_week, 7), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    history = weeks.withColumnRenamed("category", "_category").join(
+        sold.withColumnRenamed("week_start", "_week"),
+        F.col("_category").eqNullSafe(F.col("category")) & (F.col("week_start") == F.col("_week")), "left")
+    x = F.datediff("week_start", this_week) / 7  # 0 is the week to forecast
+    y = F.coalesce("units", F.lit(0.0))
+    weight = F.pow(F.lit(0.5), -x / half_life_weeks)
+    sums = history.groupBy(F.col("_category").alias("category")).agg(
+        F.count("*").cast("int").alias("weeks_of_history"), F.sum(weight).alias("_w"), F.sum(weight * x).alias("_x"),
+        F.sum(weight * y).alias("_y"), F.sum(weight * x * y).alias("_xy"), F.sum(weight * x * x).alias("_xx"))
+    spread = F.col("_w") * F.col("_xx") - F.col("_x") * F.col("_x")
+    trend = F.when(F.col("weeks_of_history") > 1, (F.col("_w") * F.col("_xy") - F.col("_x") * F.col("_y")) / spread).otherwise(0.0)
+    level = F.col("_y") / F.col("_w")
+    return sums.select(
+        "category", this_week.alias("forecast_week"),
+        F.greatest(F.lit(0.0), level - trend * F.col("_x") / F.col("_w")).alias("forecast_units"),
+        level.alias("recent_level"), trend.alias("weekly_trend"), "weeks_of_history")
 
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.schemas import FACT_PARTITION_COLUMN, GOLD_FIELDS, struct_from_fields
@@ -28,13 +29,10 @@ class DateRangeRequired(ValueError):
 def write_partitioned_fact(fact: DataFrame, path: str) -> None:
     """Write the fact with one folder per order day, replacing ``path``.
 
-    Rows are range-partitioned on (day, order id) first: each task writes a
-    run of whole days, and a day too large for one task is split across
-    several instead of landing in a single task.
+    The rows are rebalanced by day first: by their measured size, small days
+    share a task and a day too large for one task is split.
     """
-    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = fact.repartitionByRange(partitions, F.col(FACT_PARTITION_COLUMN), F.col("order_id"))
-    ordered.write.mode("overwrite").partitionBy(FACT_PARTITION_COLUMN).parquet(path)
+    fact.hint("rebalance", FACT_PARTITION_COLUMN).write.mode("overwrite").partitionBy(FACT_PARTITION_COLUMN).parquet(path)
 
 
 def read_fact_range(spark: SparkSession, path: str, start: str | None, end: str | None) -> DataFrame:
@@ -69,11 +67,17 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def current_version(self) -> str | None:
-        """Newest committed version, or None for a warehouse never published."""
+        """Newest committed version, or None for a warehouse never published.
+
+        A commit log that exists but cannot be read is an error: taking it for an
+        empty warehouse would publish the next version without the history.
+        """
         try:
-            log = self.spark.read.schema("version string, committed_at long").json(self._commits)
+            log = self.spark.read.schema("version string, committed_at long").option("mode", "FAILFAST").json(self._commits)
             row = log.agg(F.max("version").alias("v")).collect()[0]
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return row["v"]
 

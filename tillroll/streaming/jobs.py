@@ -25,8 +25,7 @@ def _stream(spark: SparkSession, folder: str, fields, extra: str = "") -> DataFr
     schema = struct_from_fields(fields)
     if extra:
         schema = schema.add(extra, "string")
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 2)
-            .option("recursiveFileLookup", "true").parquet(folder))
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder))
 
 
 # -- item lines ------------------------------------------------------------------

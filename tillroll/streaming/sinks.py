@@ -32,9 +32,9 @@ class KeyedBatchSink:
                              for c in columns])
 
 
-def land_files(df: DataFrame, folder: str, name: str, files: int = 4) -> None:
-    """Drop a table into a landing folder as ``files`` Parquet files."""
-    df.repartition(files).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+def land_files(df: DataFrame, folder: str, name: str) -> None:
+    """Drop a table into a landing folder as Parquet files, as many as it has partitions."""
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def run_available(query_builder, checkpoint: str) -> None:
