@@ -10,10 +10,9 @@ chance in 1 of 256 cases, which the likeness is corrected for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tillroll.llm.columns import worked_out_once
 from tillroll.llm.storage import read_table, stored
 from tillroll.operators.ranking import with_positions
 
@@ -23,14 +22,9 @@ BINS = 1 << BIN_BITS
 BLANK = " \t\n\x0b\x0c\r"
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _shingles(words: Column) -> Column:
     """Hashes of all runs of five words; of all words together if there are fewer."""
-    return _with(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.transform(
+    return worked_out_once(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(1))),
         lambda first, at: F.xxhash64(first, *(F.get(hashes, at + k) for k in range(1, SHINGLE)))))
 
@@ -41,7 +35,7 @@ def _bin(value: Column) -> Column:
 
 def _smallest(hashes: Column) -> Column:
     """The smallest hash of each bin that has one."""
-    return _with(F.sort_array(hashes), lambda ordered: F.filter(
+    return worked_out_once(F.sort_array(hashes), lambda ordered: F.filter(
         ordered, lambda value, at: (at == 0) | (_bin(value) != _bin(F.get(ordered, at - 1)))))
 
 
@@ -50,16 +44,16 @@ def _densified(smallest: Column) -> Column:
     full = F.transform(smallest, _bin)
     borrowed = lambda number: F.array_min(F.transform(smallest, lambda value, at: F.shiftleft(
         F.xxhash64(number, _bin(value)), BIN_BITS).bitwiseOR(at.cast("long")))).bitwiseAND(BINS - 1).cast("int")
-    return _with(full, lambda bins: F.transform(
+    return worked_out_once(full, lambda bins: F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
-        lambda number: _with(F.array_position(bins, number), lambda at: F.get(
+        lambda number: worked_out_once(F.array_position(bins, number), lambda at: F.get(
             smallest, F.when(at > 0, at.cast("int") - 1).otherwise(borrowed(number))))))
 
 
 def fingerprint(text: Column) -> Column:
     """256 hexadecimal digits, two for each bin. NULL counts as empty; equal texts agree."""
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANK)), r"[\x20\x09-\x0D]+")
-    return _with(_smallest(_shingles(words)), lambda smallest: F.array_join(F.transform(
+    return worked_out_once(_smallest(_shingles(words)), lambda smallest: F.array_join(F.transform(
         _densified(smallest), lambda value: F.substring(F.hex(value.bitwiseAND(255).bitwiseOR(256)), 2, 2)), ""))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tillroll.llm.columns import worked_out_once
 from tillroll.llm.storage import read_table, stored
 
 WINDOW = 3
@@ -41,15 +42,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     other columns are kept; an ``n_removed`` of the input is replaced. Rows that
     repeat a doc_id count as one document: each loses what any of them loses.
     """
-    hashed = docs.select("doc_id", F.posexplode(_windows(F.split("text", "\n"))).alias("start", "window"))
+    hashed = docs.select("doc_id", F.posexplode(worked_out_once(F.split("text", "\n"), _windows)).alias("start", "window"))
     hashed = stored(hashed.where("window is not null and doc_id is not null"), "line-windows")
     repeated = (hashed.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
     later = hashed.join(repeated, "window").where(F.struct("doc_id", "start") != F.col("first"))
     cuts = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
-    lines = F.split("doc.text", "\n")
-    kept = F.when(F.col("cut.starts").isNotNull(), _without(lines, F.col("cut.starts")))
+    kept = F.when(F.col("cut.starts").isNotNull(), worked_out_once(
+        F.split("doc.text", "\n"), lambda lines: _without(lines, F.col("cut.starts"))))
     edited = (docs.alias("doc").join(cuts.alias("cut"), F.col("doc.doc_id") == F.col("cut.doc_id"), "left")
               .select(F.struct("doc.*").alias("doc"), kept.alias("kept")))
     text = F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.array_join("kept", "\n"))
