@@ -12,6 +12,7 @@ from tillroll.functions.hashing import content_hash, null_safe_hash
 from tillroll.operators.dedupe import survivor
 from tillroll.operators.ranking import lower_median, with_positions
 from tillroll.operators.upsert import MergeConflictError, Scope, conflicts, upsert
+from tillroll.plans.audits import unreconciled_orders
 from tillroll.plans.calendar import build_dim_date
 
 
@@ -127,3 +128,12 @@ def test_lower_median_matches_brute_force(spark):
     for g in "abc":
         values = sorted(v for k, v in rows if k == g and v is not None)
         assert got[g] == values[(len(values) + 1) // 2 - 1]
+
+
+def test_unreconciled_orders_trace_every_source(spark):
+    orders = spark.createDataFrame([(1, 2), (1, 1), (2, 3), (3, None), (None, 9), (6, 1)], "order_id long, num_of_item int")
+    items = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 20), (2, None), (2, None), (4, 40), (None, 5), (6, 60)],
+                                  "order_id long, id long")
+    fact = spark.createDataFrame([(1, 2), (2, 1), (2, 1), (5, 1), (6, 1)], "order_id long, item_quantity int")
+    found = {tuple(r) for r in unreconciled_orders(orders, items, fact).collect()}
+    assert found == {(2, 3, 3, 2), (3, None, 0, 0), (4, None, 1, 0), (5, None, 0, 1)}

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.operators.upsert import upsert
-from tillroll.plans import load, modeling
+from tillroll.plans import audits, load, modeling
 from tillroll.plans.load import MERGE_RULES, gold_columns
 from tillroll.plans.pipeline import clean, model, next_day_star_from_folder, star_from_folder
 from tillroll.session import new_run_folder
@@ -99,6 +99,12 @@ def two_day_load(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, f"{lake}/warehouse").table("fact_order_items")
 
 
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that lost or doubled units between the source and the warehouse after two loads."""
+    sources = read_next_day_sources(spark, folder)
+    return audits.unreconciled_orders(sources.orders, sources.order_items, two_day_load(spark, folder))
+
+
 # -- merges of day 1 and day 2 in memory --------------------------------------
 
 def _merge(table: str, target: DataFrame, source: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tillroll.operators.ranking import lower_median, with_positions
 from tillroll.plans import cleaning
 from tillroll.plans.calendar import build_dim_date
 from tillroll.plans.pipeline import clean, model, star_from_folder
+from tillroll.session import checkpoint_root, new_run_folder
 from tillroll.sources.tables import read_source, read_sources
 
 LOAD_CUTOFF = dt.date(2025, 1, 1)
@@ -124,8 +125,57 @@ def weekend_weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
     return weekend_weekday(star.fact_order_items, build_dim_date(spark))
 
 
+def sales_by_calendar_day(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every calendar day with its lines, units and revenue; 0 on days without lines."""
+    per_day = (fact.where(F.col("created_at").isNotNull())
+               .groupBy(F.col("created_at").alias("date_key"))
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.sum("item_quantity").cast("bigint").alias("units"),
+                    money_sum("total_sale_price").alias("revenue")))
+    return calendar.join(per_day, "date_key", "left").select(
+        *calendar.columns,
+        *[F.coalesce(c, F.lit(0).cast(kind)).alias(c)
+          for c, kind in [("lines", "bigint"), ("units", "bigint"), ("revenue", MONEY)]])
+
+
+def calendar_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the calendar as the warehouse table ``dim_date`` and report each day's sales on it."""
+    path = new_run_folder(spark, "calendar") + "/warehouse/dim_date"
+    build_dim_date(spark).write.mode("overwrite").parquet(path)
+    return sales_by_calendar_day(star_from_folder(spark, folder).fact_order_items, spark.read.parquet(path))
+
+
 # -- orders and baskets -------------------------------------------------------
 
+def pair_affinity(fact: DataFrame, dim_products: DataFrame, least_orders: int = 3) -> DataFrame:
+    """Pairs of products that at least ``least_orders`` orders hold together, with their lift.
+
+    Lift compares the orders that hold both products with what chance would give.
+    A product in fewer orders cannot be in such a pair and is left out before pairs
+    are formed. Orders of every size count in full.
+    """
+    checkpoint_root(fact.sparkSession)
+    baskets = (_with_products(fact, dim_products, ["product_id"])
+               .where("order_id is not null and product_id is not null")
+               .select("order_id", "product_id").distinct().checkpoint())
+    held = baskets.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders)
+    total = baskets.agg(F.count_distinct("order_id").alias("total"))
+    common = baskets.join(held, "product_id")
+    one = common.select("order_id", F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    other = common.select("order_id", F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
+    pairs = (one.join(other, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("together"), F.first("orders_a").alias("orders_a"), F.first("orders_b").alias("orders_b"))
+             .where(F.col("together") >= least_orders))
+    lift = F.col("together").cast("double") * total.scalar() / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def product_pair_affinity_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    star = star_from_folder(spark, folder)
+    return pair_affinity(star.fact_order_items, star.dim_products)
+
+
 def basket_sizes(fact: DataFrame) -> DataFrame:
     """How many orders hold each number of units, and their average value."""
     per_order = fact.groupBy("order_id").agg(
