@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tillroll.llm.columns import worked_out_once
 from tillroll.llm.storage import read_table, stored
 from tillroll.llm.vector_graph import VectorGraph
 from tillroll.operators.components import connected
@@ -27,12 +28,16 @@ LEAST_SHARDS = 6
 
 def unit_vector(vector: Column) -> Column:
     """The vector at length 1 in double precision; NULL if it is NULL, zero or not finite throughout."""
-    values = F.transform(vector, lambda x: x.cast("double"))
-    largest = F.array_max(F.transform(values, F.abs))  # keeps squares in range; NaN counts as largest
-    sound = (F.size(values) > 0) & ~F.exists(values, lambda x: x.isNull()) & (largest > 0) & (largest < float("inf"))
-    scaled = F.transform(values, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(sound, F.transform(scaled, lambda x: x / length))
+    def scaled(values: Column) -> Column:  # the largest becomes 1, which keeps squares in range
+        return worked_out_once(F.array_max(F.transform(values, F.abs)), lambda largest: F.when(
+            (F.size(values) > 0) & ~F.exists(values, lambda x: x.isNull()) & (largest > 0) & (largest < float("inf")),
+            F.transform(values, lambda x: x / largest)))  # NaN counts as largest
+
+    def shortened(values: Column) -> Column:
+        return worked_out_once(F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)),
+                               lambda length: F.transform(values, lambda x: x / length))
+
+    return worked_out_once(worked_out_once(F.transform(vector, lambda x: x.cast("double")), scaled), shortened)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
