@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, rows, shingles, similarity
 from tillroll.llm import fingerprints, line_repeats, near_duplicates, near_vectors, repeats
+from tillroll.operators.components import connected
 
 
 def test_repeated_passages_go_from_later_documents(spark, corpus_folder):
@@ -58,12 +60,27 @@ def test_blocks_return_links_that_connect_and_not_all_pairs():
     import pyarrow as pa
 
     same, other = bytes(256), bytes([7]) * 256
-    group = pa.table({"doc_id": pa.array(range(40)), "sketch": [same] * 30 + [other] * 10})
+    group = pa.table({"doc_id": [*range(40)] * 2, "part": [*range(40)] * 2, "sketch": ([same] * 30 + [other] * 10) * 2,
+                      "asks": [True] * 40 + [False] * 40})
     links = near_duplicates._connect(group)
     assert len(links) == 29 + 9
     assert all((u < 30) == (v < 30) for u, v in zip(links["u"].to_pylist(), links["v"].to_pylist()))
 
 
+def test_copies_are_linked_by_an_original_that_is_not_the_centre(spark):
+    # made-up texts: two copies of each original, edited in other places, are less like each other than like it
+    texts = []
+    for k in range(10):
+        words = [f"w{k}x{n}" for n in range(204)]
+        for edited in ((), (20, 50, 80), (110, 140, 170)):
+            texts.append((len(texts), " ".join("edited" if n in edited else w for n, w in enumerate(words))))
+    signed = (spark.createDataFrame(texts, "doc_id long, text string").withColumn("digest", F.unhex(F.md5("text")))
+              .mapInArrow(near_duplicates._sign, near_duplicates.SIGNED)
+              .withColumn("bands", F.array(F.floor(F.col("doc_id") / 3))))  # one bucket for all three
+    found = {r.node: r.component for r in connected(near_duplicates._links(signed)).collect()}
+    assert found == {k: k - k % 3 for k in range(30) if k % 3}
+
+
 def test_fingerprints_follow_edits(spark, corpus_folder):
     ordered = [(r[0], r[1] or "") for r in rows()][::-1]
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark, corpus_folder).collect()}

@@ -8,13 +8,13 @@ probability Jaccard similarity of the documents. A shingle stops once it is late
 than every register's first arrival.
 
 Bands of registers give candidates: documents that agree in a whole band meet in a
-bucket. Its members are first compared with one of them, chosen at random, and those
-similar to it need no more of this bucket; other bands choose other members. So large
-groups of copies cost one comparison for each member. The few that are left are compared
-with each other in blocks of bounded size, which return only the links that connect them,
-not all pairs. Comparisons use the low bytes of all registers, corrected for chance
-agreement. Linked documents are then joined to classes. Equal texts are found by their
-digest first and take part once.
+bucket. Its members are first compared with one of them, chosen at random; other bands
+choose other members. So large groups of copies cost one comparison for each member and
+band. Where these links leave a bucket in several parts, the members outside the largest
+part are compared with the whole bucket in blocks of bounded size, which return only the
+links that connect parts, not all pairs. Comparisons use the low bytes of all registers,
+corrected for chance agreement. Linked documents are then joined to classes. Equal texts
+are found by their digest first and take part once.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ SHINGLE = 5
 REGISTERS = 256
 BAND = 8
 SIMILARITY = 0.8
-#: Members of a bucket that are compared with each other in one task, with as many others.
+#: Members of a bucket that are compared in one task, with as many others.
 BLOCK = 1000
 SIGNED = "doc_id long, digest binary, bands array<long>, sketch binary"
 
@@ -112,7 +112,7 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
 
 
 def _met(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compare each bucket's members with one of them: links found, and members left over."""
+    """Compare each bucket's members with one of them: links found, and all members but that one."""
     centres = (members.groupBy("bucket")
                .agg(F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("least"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", F.col("least.doc_id").alias("centre")))
@@ -121,36 +121,52 @@ def _met(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]
         met.select("doc_id", "centre").distinct().join(sketches, "doc_id")
         .join(sketches.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("other")), "centre")
         .select("doc_id", "centre", (likeness("sketch", "other") >= SIMILARITY).alias("similar")), "near-judged")
-    left = met.join(judged.where("not similar"), ["doc_id", "centre"], "left_semi").select("doc_id", "bucket")
-    return judged.where("similar").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")), left
+    return judged.where("similar").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")), met.select("doc_id", "bucket")
 
 
 def _connect(group: pa.Table) -> pa.Table:
-    """Links that connect the similar documents of one block."""
+    """Links between similar documents of one block that connect its parts."""
     ids = group["doc_id"].to_numpy()
+    part = np.unique(group["part"].to_numpy(), return_inverse=True)[1]
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), REGISTERS)
     enough = REGISTERS * (SIMILARITY * (1 - 1 / 256) + 1 / 256)
-    part, links = np.arange(len(ids)), []
-    for row in range(1, len(ids)):
-        similar = np.flatnonzero((sketches[:row] == sketches[row]).sum(1) >= enough)
+    asked, links = np.flatnonzero(~group["asks"].to_numpy()), []
+    for row in np.flatnonzero(group["asks"].to_numpy()):
+        apart = asked[part[asked] != part[row]]
+        similar = apart[(sketches[apart] == sketches[row]).sum(1) >= enough]
         parts, first = np.unique(part[similar], return_index=True)
         links += [(ids[row], ids[x]) for x in similar[first]]
-        if len(parts):
-            part[np.isin(part, parts)] = row
+        part[np.isin(part, parts)] = part[row]
     return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
 
+def _blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """What is still to compare in the buckets whose members ``links`` leave in several parts.
+
+    Members outside a bucket's largest part ask all its members, in blocks of bounded size.
+    """
+    placed = (members.join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")))
+    sizes = (placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+             .where("parts > 1").select("bucket", F.col("most.part").alias("largest"),
+                                        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking"),
+                                        F.ceil(F.col("n") / BLOCK).cast("int").alias("asked")))
+    apart = stored(placed.join(sizes, "bucket"), "near-apart")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    ask = apart.where("part <> largest").withColumn("one", own("asking")).withColumn("other", every("asked"))
+    answer = apart.withColumn("other", own("asked")).withColumn("one", every("asking"))
+    columns = ["bucket", "one", "other", "doc_id", "part"]
+    return ask.select(*columns, F.lit(True).alias("asks")).union(answer.select(*columns, F.lit(False)))
+
+
 def _links(distinct: DataFrame) -> DataFrame:
     """Pairs (u, v) of similar documents that connect every bucket's similar members."""
     sketches = distinct.select("doc_id", "sketch")
-    links, left = _met(stored(distinct.select("doc_id", F.explode("bands").alias("bucket")), "near-members"), sketches)
-    counts = left.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    # every two blocks of a bucket meet once; nearly all buckets are one block
-    blocks = (left.join(counts.where("n > 1"), "bucket").withColumn("own", own)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", "doc_id", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other")))
-    return links.union(blocks.join(sketches, "doc_id").groupBy("bucket", "one", "other").applyInArrow(_connect, "u long, v long"))
+    links, members = _met(stored(distinct.select("doc_id", F.explode("bands").alias("bucket")), "near-members"), sketches)
+    return links.union(_blocks(members, links).join(sketches, "doc_id")
+                       .groupBy("bucket", "one", "other").applyInArrow(_connect, "u long, v long"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
