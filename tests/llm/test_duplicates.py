@@ -61,7 +61,7 @@ def test_blocks_return_links_that_connect_and_not_all_pairs():
 
     same, other = bytes(256), bytes([7]) * 256
     group = pa.table({"doc_id": [*range(40)] * 2, "part": [*range(40)] * 2, "sketch": ([same] * 30 + [other] * 10) * 2,
-                      "asks": [True] * 40 + [False] * 40})
+                      "asks": [True] * 40 + [False] * 40, "text": [""] * 80})
     links = near_duplicates._connect(group)
     assert len(links) == 29 + 9
     assert all((u < 30) == (v < 30) for u, v in zip(links["u"].to_pylist(), links["v"].to_pylist()))
@@ -74,13 +74,32 @@ def test_copies_are_linked_by_an_original_that_is_not_the_centre(spark):
         words = [f"w{k}x{n}" for n in range(204)]
         for edited in ((), (20, 50, 80), (110, 140, 170)):
             texts.append((len(texts), " ".join("edited" if n in edited else w for n, w in enumerate(words))))
-    signed = (spark.createDataFrame(texts, "doc_id long, text string").withColumn("digest", F.unhex(F.md5("text")))
-              .mapInArrow(near_duplicates._sign, near_duplicates.SIGNED)
+    texts = spark.createDataFrame(texts, "doc_id long, text string").withColumn("digest", F.unhex(F.md5("text")))
+    signed = (texts.mapInArrow(near_duplicates._sign, near_duplicates.SIGNED)
               .withColumn("bands", F.array(F.floor(F.col("doc_id") / 3))))  # one bucket for all three
-    found = {r.node: r.component for r in connected(near_duplicates._links(signed)).collect()}
+    found = {r.node: r.component for r in connected(near_duplicates._links(signed, texts)).collect()}
     assert found == {k: k - k % 3 for k in range(30) if k % 3}
 
 
+def test_pairs_near_the_threshold_are_told_apart(spark):
+    # made-up texts: four edited words of 204 leave a similarity of 0.818, of 164 one of 0.778
+    texts = []
+    for k in range(60):
+        words = [f"w{k}x{n}" for n in range(204 if k % 2 else 164)]
+        texts += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("edited" if n in (20, 50, 80, 110) else w for n, w in enumerate(words)))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 * (i // 2 % 2) for i in range(120)}
+
+
+def test_similarity_of_weighted_sets():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        x, y = (np.where(rng.random(30) < 0.95, rng.choice([1, 1, 1.7], 30), 0) for _ in range(2))
+        exact = sum(1 / sum(max(a / x[i], b / y[i]) for a, b in zip(x, y)) for i in np.flatnonzero(x * y))
+        one, other = ((np.flatnonzero(w).astype(np.uint64), w[w > 0]) for w in (x, y))
+        assert near_duplicates.alike(one, other) == (exact >= 0.8)
+
+
 def test_fingerprints_follow_edits(spark, corpus_folder):
     ordered = [(r[0], r[1] or "") for r in rows()][::-1]
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark, corpus_folder).collect()}

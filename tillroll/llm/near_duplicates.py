@@ -13,17 +13,20 @@ choose other members. So large groups of copies cost one comparison for each mem
 band. Where these links leave a bucket in several parts, the members outside the largest
 part are compared with the whole bucket in blocks of bounded size, which return only the
 links that connect parts, not all pairs. Comparisons use the low bytes of all registers,
-corrected for chance agreement. Linked documents are then joined to classes. Equal texts
+corrected for chance agreement; where these are too near the threshold to tell, the
+shingles of the two texts decide. Linked documents are then joined to classes. Equal texts
 are found by their digest first and take part once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillroll.llm.storage import read_table, stored
@@ -36,7 +39,11 @@ BAND = 8
 SIMILARITY = 0.8
 #: Members of a bucket that are compared in one task, with as many others.
 BLOCK = 1000
-SIGNED = "doc_id long, digest binary, bands array<long>, sketch binary"
+#: Bytes of their texts, about.
+BLOCK_BYTES = 16_000_000
+#: Five standard errors of an estimate at the threshold. Within it the shingles decide.
+DOUBT = 0.125
+SIGNED = "doc_id long, digest binary, size long, bands array<long>, sketch binary"
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +68,29 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[first], 1 + np.log(times), owner[first]
 
 
+def weighted_sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted shingle hashes of each text, and their weights."""
+    hashes, weights, rows = shingles(texts)
+    order = np.lexsort((hashes, rows))
+    bounds = np.searchsorted(rows[order], np.arange(1, len(texts)))
+    return list(zip(np.split(hashes[order], bounds), np.split(weights[order], bounds)))
+
+
+def alike(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether the probability Jaccard similarity of two weighted sets reaches the threshold.
+
+    It is the sum of 1 / sum_j max(x_j / x_i, y_j / y_i) over the shared elements i. With
+    elements in the order of x / y, the first ratio is the larger one from i on.
+    """
+    _, i, j = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
+    x, y = one[1][i], other[1][j]
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    from_here = one[1].sum() - np.cumsum(x) + x
+    before = other[1].sum() - y.sum() + np.cumsum(y) - y
+    return bool((1 / (from_here / x + before / y)).sum() >= SIMILARITY - 1e-9)
+
+
 def signatures(hashes: np.ndarray, weights: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """``count`` signatures of ``REGISTERS`` shingle hashes each; 0 where a row has no shingle."""
     first = np.full(count * REGISTERS, np.inf)
@@ -97,9 +127,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate([[0], np.cumsum(has_words * bands.shape[1])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(at, len(texts)), batch["digest"].slice(at, len(texts)),
+                pc.binary_length(texts).cast(pa.int64()),
                 pa.ListArray.from_arrays(ends, pa.array(bands[has_words].ravel().view(np.int64))),
                 pa.array([x.tobytes() for x in (signed & np.uint64(255)).astype(np.uint8)], pa.binary()),
-            ], ["doc_id", "digest", "bands", "sketch"])
+            ], ["doc_id", "digest", "size", "bands", "sketch"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -111,17 +142,33 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(1) - 1 / 256) / (1 - 1 / 256))
 
 
-def _met(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, texts in slices(batch["text"]):
+            pairs = batch.slice(at, len(texts))
+            similar = [alike(*x) for x in zip(weighted_sets(texts), weighted_sets(pairs["other"]))]
+            yield pairs.select(["u", "v"]).filter(pa.array(similar, pa.bool_()))
+
+
+def _met(members: DataFrame, distinct: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare each bucket's members with one of them: links found, and all members but that one."""
     centres = (members.groupBy("bucket")
                .agg(F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("least"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", F.col("least.doc_id").alias("centre")))
     met = stored(members.join(centres, "bucket").where("doc_id <> centre"), "near-met")
+    sketches = distinct.select("doc_id", "sketch")
     judged = stored(
-        met.select("doc_id", "centre").distinct().join(sketches, "doc_id")
-        .join(sketches.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("other")), "centre")
-        .select("doc_id", "centre", (likeness("sketch", "other") >= SIMILARITY).alias("similar")), "near-judged")
-    return judged.where("similar").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")), met.select("doc_id", "bucket")
+        met.select(F.col("doc_id").alias("u"), F.col("centre").alias("v")).distinct()
+        .join(sketches.toDF("u", "sketch"), "u").join(sketches.toDF("v", "other"), "v")
+        .select("u", "v", likeness("sketch", "other").alias("likeness")).where(F.col("likeness") >= SIMILARITY - DOUBT),
+        "near-judged")
+    clear = F.col("likeness") >= SIMILARITY + DOUBT
+    doubtful = judged.where(~clear).select("u", "v").distinct()
+    asked = doubtful.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    texts = stored(texts.join(asked, "doc_id", "left_semi").select("doc_id", "text"), "near-texts")
+    decided = stored(doubtful.join(texts.toDF("u", "text"), "u").join(texts.toDF("v", "other"), "v")
+                     .mapInArrow(_decide, "u long, v long"), "near-decided")
+    return judged.where(clear).select("u", "v").union(decided), met.drop("centre")
 
 
 def _connect(group: pa.Table) -> pa.Table:
@@ -129,43 +176,52 @@ def _connect(group: pa.Table) -> pa.Table:
     ids = group["doc_id"].to_numpy()
     part = np.unique(group["part"].to_numpy(), return_inverse=True)[1]
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), REGISTERS)
-    enough = REGISTERS * (SIMILARITY * (1 - 1 / 256) + 1 / 256)
+    least, clear = (REGISTERS * (x * (1 - 1 / 256) + 1 / 256) for x in (SIMILARITY - DOUBT, SIMILARITY + DOUBT))
+    texts = group["text"].combine_chunks()
+    shingled = cache(lambda row: weighted_sets(texts.slice(row, 1))[0])
     asked, links = np.flatnonzero(~group["asks"].to_numpy()), []
     for row in np.flatnonzero(group["asks"].to_numpy()):
         apart = asked[part[asked] != part[row]]
-        similar = apart[(sketches[apart] == sketches[row]).sum(1) >= enough]
-        parts, first = np.unique(part[similar], return_index=True)
-        links += [(ids[row], ids[x]) for x in similar[first]]
-        part[np.isin(part, parts)] = part[row]
+        equal = (sketches[apart] == sketches[row]).sum(1)
+        near = np.flatnonzero(equal >= least)
+        for k in near[np.argsort(-equal[near])]:  # clear cases come first and save others of their parts
+            other = apart[k]
+            if part[other] != part[row] and (equal[k] >= clear or alike(shingled(row), shingled(other))):
+                links.append((ids[row], ids[other]))
+                part[part == part[other]] = part[row]
     return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
 
-def _blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, links: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """What is still to compare in the buckets whose members ``links`` leave in several parts.
 
     Members outside a bucket's largest part ask all its members, in blocks of bounded size.
     """
     placed = (members.join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    sizes = (placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-             .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+              .select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part")))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES)).cast("int")
+    sizes = (placed.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "part", "size")).alias("most"), F.sum("n").alias("n"),
+                                    F.sum("size").alias("size"), F.count("*").alias("parts"))
              .where("parts > 1").select("bucket", F.col("most.part").alias("largest"),
-                                        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking"),
-                                        F.ceil(F.col("n") / BLOCK).cast("int").alias("asked")))
-    apart = stored(placed.join(sizes, "bucket"), "near-apart")
+                                        blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("asking"),
+                                        blocks(F.col("n"), F.col("size")).alias("asked")))
+    apart = stored(placed.drop("size").join(sizes, "bucket"), "near-apart")
+    contents = (distinct.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
+                .join(texts, ["doc_id", "digest"]).select("doc_id", "sketch", "text"))
     own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     ask = apart.where("part <> largest").withColumn("one", own("asking")).withColumn("other", every("asked"))
     answer = apart.withColumn("other", own("asked")).withColumn("one", every("asking"))
     columns = ["bucket", "one", "other", "doc_id", "part"]
-    return ask.select(*columns, F.lit(True).alias("asks")).union(answer.select(*columns, F.lit(False)))
+    return ask.select(*columns, F.lit(True).alias("asks")).union(answer.select(*columns, F.lit(False))).join(contents, "doc_id")
 
 
-def _links(distinct: DataFrame) -> DataFrame:
+def _links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (u, v) of similar documents that connect every bucket's similar members."""
-    sketches = distinct.select("doc_id", "sketch")
-    links, members = _met(stored(distinct.select("doc_id", F.explode("bands").alias("bucket")), "near-members"), sketches)
-    return links.union(_blocks(members, links).join(sketches, "doc_id")
+    members = stored(distinct.select("doc_id", "size", F.explode("bands").alias("bucket")), "near-members")
+    links, members = _met(members, distinct, texts)
+    return links.union(_blocks(members, links, distinct, texts)
                        .groupBy("bucket", "one", "other").applyInArrow(_connect, "u long, v long"))
 
 
@@ -177,14 +233,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     document with several texts; rows without one are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    signed = stored(docs.where("doc_id is not null")
-                    .select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
-                    .mapInArrow(_sign, SIGNED), "near-signed")
+    texts = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
+    signed = stored(texts.mapInArrow(_sign, SIGNED), "near-signed")
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = stored(signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first_id"), "near-copies")
-    distinct = stored(signed.join(copies.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-                      .drop("digest"), "near-distinct")
-    joined = connected(_links(distinct)).select(F.col("node").alias("first_id"), "component")
+    distinct = stored(signed.join(copies.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi"),
+                      "near-distinct")
+    joined = connected(_links(distinct, texts)).select(F.col("node").alias("first_id"), "component")
     return copies.join(joined, "first_id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "first_id")).alias("class_id"))
 
