@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, rows
@@ -43,6 +44,15 @@ def test_quality_is_learned_from_the_other_documents(spark, sf_medium):
     assert found.count() == read_table(spark, sf_medium, "documents").count()
 
 
+def test_examples_are_looked_for_by_all_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    summed = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), task("id").alias("task"))
+    found = quality.examples(summed, spark.range(40).select(F.col("id").alias("doc_id"), F.lit(1).alias("label")))
+    assert found.rdd.getNumPartitions() == 1
+    rows = found.collect()
+    assert [r.doc_id for r in rows] == list(range(40)) and len({r.task for r in rows}) == 4
+
+
 def test_quality_without_labels_is_even(docs, spark):
     found = quality.scored(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
     assert {r.score for r in found} == {0.5} and len(found) == len(rows())

@@ -141,6 +141,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def examples(summed: DataFrame, sample: DataFrame) -> DataFrame:
+    """Statistics of the labelled documents in one partition, in a fixed order, so that each fit is the same.
+
+    All tasks look for them; only what they find is moved.
+    """
+    return summed.join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("doc_id", "label")
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, score)`` for every document, by a model fitted to ``labels.quality``.
 
@@ -151,7 +159,7 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
               .select("doc_id", F.col("quality").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MOST_EXAMPLES))
-    model = fit(stored(summed.join(F.broadcast(sample), "doc_id").coalesce(1), "quality-examples"))
+    model = fit(stored(examples(summed, sample), "quality-examples"))
     return summed.select("doc_id", model.score().alias("score"))
 
 
