@@ -31,7 +31,7 @@ def test_repeated_lines_go_from_later_places(docs):
     for doc_id, text, *_ in rows():
         lines = (text or "").split("\n")
         gone = set()
-        for at in range(len(lines) - 2):
+        for at in range(max(1, len(lines) - 2)):
             window = tuple(lines[at:at + 3])
             if "".join(window).strip(" "):
                 gone |= {at, at + 1, at + 2} if window in seen else set()
@@ -42,6 +42,13 @@ def test_repeated_lines_go_from_later_places(docs):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_copies_of_one_or_two_lines_go_as_a_whole(spark):
+    texts = ["one", "one\ntwo", "one", "one\ntwo", "one\ntwo\nthree", "two", "", "", " \n", " \n", None]
+    found = line_repeats.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    cut = {2: ("", 1), 3: ("", 2)}
+    assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {k: cut.get(k, (x, 0)) for k, x in enumerate(texts)}
+
+
 def test_near_duplicates_share_a_class(docs):
     found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     texts = {r[0]: r[1] or "" for r in rows()}

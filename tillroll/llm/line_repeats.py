@@ -3,7 +3,8 @@
 Single lines repeat by chance; three in a row hardly do. Every three consecutive
 lines are hashed, and hashes that occur again anywhere in the corpus are repeats. All
 but the first occurrence go. Overlapping windows merge: a longer repeated passage
-loses all its lines, and each line is removed once.
+loses all its lines, and each line is removed once. A text of one or two lines is
+compared as a whole.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ WINDOW = 3
 
 
 def _windows(lines: Column) -> Column:
-    """Hash of each line with the two behind it; NULL where all three are blank."""
+    """Hash of each line with the two behind it, or of all lines if they are fewer; NULL where all are blank."""
     def window(line: Column, at: Column) -> Column:
         three = [line, *(F.get(lines, at + k) for k in range(1, WINDOW))]
-        return F.when(F.trim(F.concat(*three)) != "", F.xxhash64(*three))
+        return F.when(F.trim(F.concat_ws("", *three)) != "", F.xxhash64(*three))
 
-    return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (WINDOW - 1), F.lit(0))), window)
+    return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (WINDOW - 1), F.lit(1))), window)
 
 
 def _without(lines: Column, starts: Column) -> Column:
@@ -38,8 +39,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and ``n_removed``, the lines cut.
 
     The first occurrence is the one in the smallest doc_id, and in it the earliest.
-    Texts of fewer than three lines have no window and stay, as do NULL texts. All
-    other columns are kept; an ``n_removed`` of the input is replaced. Rows that
+    A text of fewer than three lines is one window. NULL texts stay. All other
+    columns are kept; an ``n_removed`` of the input is replaced. Rows that
     repeat a doc_id count as one document: each loses what any of them loses.
     """
     hashed = docs.select("doc_id", F.posexplode(worked_out_once(F.split("text", "\n"), _windows)).alias("start", "window"))
