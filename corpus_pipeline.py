@@ -13,8 +13,21 @@ from tillroll.llm.storage import read_table, stored
 from tillroll.llm.tokens import tokenizer_path
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Give each row without a doc_id one of its own, behind all others."""
+    last = docs.agg(F.max("doc_id")).first()[0]
+    number = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
+    # stored, so that every later use sees the same numbers
+    added = stored(docs.where("doc_id is null").withColumn("doc_id", number), "added-ids")
+    return docs.where("doc_id is not null").unionByName(added)
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose quality score is below the accepted one."""
+    """Drop documents whose quality score is below the accepted one.
+
+    Rows without a doc_id get one here, which the later stages need to keep them.
+    """
+    docs = identified(docs)
     found = quality.scored(docs, read_table(spark, folder, "labels"))
     return docs.join(found.where(F.col("score") >= quality.ACCEPTED).select("doc_id"), "doc_id", "left_semi")
 

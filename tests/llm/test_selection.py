@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpus import WORD, rows
 from tillroll.llm import mixing, quality
 from tillroll.llm.storage import read_table
@@ -58,6 +59,21 @@ def test_quality_without_labels_is_even(docs, spark):
     assert {r.score for r in found} == {0.5} and len(found) == len(rows())
 
 
+def test_documents_without_an_id_stay_in_the_pipeline(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    # made-up texts; without labels all are accepted
+    texts = [(7, "first text of some words"), (None, "second text of other words"), (None, "third one"), (None, "third one")]
+    docs = spark.createDataFrame([(i, x, "en", "s", len(x)) for i, x in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    accepted = corpus_pipeline.accept_quality(spark, docs, str(tmp_path))
+    assert accepted.columns == docs.columns
+    rows = accepted.collect()
+    assert sorted(r.text for r in rows) == sorted(x for _, x in texts)
+    assert len({r.doc_id for r in rows}) == 4 and min(r.doc_id for r in rows) == 7
+    kept = corpus_pipeline.keep_one_of_each(spark, accepted, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted({x for _, x in texts})
+
+
 def test_tree_paths_become_rules():
     text = "  Tree 0 (weight 1.0):\n    If (feature 0 <= 1.5)\n     Predict: 0.0\n    Else (feature 0 > 1.5)\n     If (feature 1 <= 2.0)\n      Predict: 1.0\n"
     first, second = quality.STATISTICS[:2]
