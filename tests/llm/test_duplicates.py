@@ -107,18 +107,16 @@ def test_similarity_of_weighted_sets():
         assert near_duplicates.alike(one, other) == (exact >= 0.8)
 
 
-def test_fingerprints_follow_edits(spark, corpus_folder):
-    ordered = [(r[0], r[1] or "") for r in rows()][::-1]
-    found = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark, corpus_folder).collect()}
-    errors = []
-    for k, (doc_id, text) in enumerate(ordered):
-        behind, cut = ordered[(k + 1) % len(ordered)][1], len(text) // 3
-        edited = text[:len(text) - cut] + behind[:cut]
-        assert found[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        if len(text.split()) >= 5:
-            errors.append(found[doc_id].near_edited - similarity(shingles(text), shingles(edited)))
-    assert abs(np.mean(errors)) < 0.03 and np.max(np.abs(errors)) < 0.25
+def test_fingerprints_estimate_similarity(spark, docs):
+    found = {r.doc_id: r for r in fingerprints.fingerprints(docs).collect()}
+    texts = {r[0]: r[1] or "" for r in rows()}
+    assert {k: r.n_chars for k, r in found.items()} == {k: len(x) for k, x in texts.items()}
     assert found[1].fingerprint == found[4].fingerprint  # NULL and empty
+    edited = {k: x[:len(x) - len(x) // n] + "other words" for n in (2, 3, 9) for k, x in texts.items() if len(x.split()) >= 5}
+    compared = (spark.createDataFrame(list(edited.items()), "doc_id long, other string").join(docs, "doc_id")
+                .select("doc_id", fingerprints.likeness(fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(F.col("other")))))
+    errors = [near - similarity(shingles(texts[k]), shingles(edited[k])) for k, near in compared.collect()]
+    assert abs(np.mean(errors)) < 0.03 and np.max(np.abs(errors)) < 0.25
 
 
 def test_vectors_link_as_in_brute_force(spark):
@@ -142,3 +140,4 @@ def test_empty_tables_give_empty_results(nothing):
     assert repeats.without_repeats(nothing).count() == 0
     assert line_repeats.without_repeated_lines(nothing).count() == 0
     assert near_duplicates.duplicate_classes(nothing).count() == 0
+    assert fingerprints.fingerprints(nothing).count() == 0

@@ -10,11 +10,9 @@ chance in 1 of 256 cases, which the likeness is corrected for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillroll.llm.columns import worked_out_once
-from tillroll.llm.storage import read_table, stored
-from tillroll.operators.ranking import with_positions
 
 SHINGLE = 5
 BIN_BITS = 7
@@ -64,23 +62,7 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal / BINS - 1 / 256) / (1 - 1 / 256))
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """How fingerprints follow an edit: each text against itself with its last third
-    replaced by the beginning of the next document, and against that document."""
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_chars, fingerprint)`` of every row, whatever its doc_id; a NULL text counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, folder, "documents").where("doc_id is not null").select("doc_id", text.alias("text"))
-    own = stored(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
-                             fingerprint(F.col("text")).alias("fingerprint")), "fingerprints")
-    placed = with_positions(own, [F.desc("doc_id")], "place", total_name="total")
-    behind = placed.select((F.when(F.col("place") == 1, F.col("total")).otherwise(F.col("place") - 1)).alias("place"),
-                           F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    pairs = stored(placed.join(behind, "place").withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
-                   .drop("place", "total"), "fingerprint-pairs")
-    heads = (docs.withColumnRenamed("doc_id", "next_id").join(pairs.select("next_id", "doc_id", "cut"), "next_id")
-             .select("doc_id", F.substring("text", F.lit(1), F.col("cut")).alias("head")))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("cut")), "head")
-    return (docs.join(heads, "doc_id").join(pairs, "doc_id").withColumn("edited", edited)
-            .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                    likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
+    return docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), fingerprint(text).alias("fingerprint"))
