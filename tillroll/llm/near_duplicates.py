@@ -150,12 +150,17 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pairs.select(["u", "v"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _met(members: DataFrame, distinct: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compare each bucket's members with one of them: links found, and all members but that one."""
+def _met(members: DataFrame, distinct: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare each bucket's members with one of them: links found, all members but that one, and the texts of all.
+
+    Most documents meet no other one. The texts of those that do are picked out of the corpus once.
+    """
     centres = (members.groupBy("bucket")
                .agg(F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("least"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", F.col("least.doc_id").alias("centre")))
     met = stored(members.join(centres, "bucket").where("doc_id <> centre"), "near-met")
+    meeting = met.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
+    texts = stored(texts.join(meeting, "doc_id", "left_semi"), "near-texts")
     sketches = distinct.select("doc_id", "sketch")
     judged = stored(
         met.select(F.col("doc_id").alias("u"), F.col("centre").alias("v")).distinct()
@@ -165,10 +170,10 @@ def _met(members: DataFrame, distinct: DataFrame, texts: DataFrame) -> tuple[Dat
     clear = F.col("likeness") >= SIMILARITY + DOUBT
     doubtful = judged.where(~clear).select("u", "v").distinct()
     asked = doubtful.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    texts = stored(texts.join(asked, "doc_id", "left_semi").select("doc_id", "text"), "near-texts")
-    decided = stored(doubtful.join(texts.toDF("u", "text"), "u").join(texts.toDF("v", "other"), "v")
+    asked = stored(texts.join(asked, "doc_id", "left_semi").select("doc_id", "text"), "near-asked")
+    decided = stored(doubtful.join(asked.toDF("u", "text"), "u").join(asked.toDF("v", "other"), "v")
                      .mapInArrow(_decide, "u long, v long"), "near-decided")
-    return judged.where(clear).select("u", "v").union(decided), met.drop("centre")
+    return judged.where(clear).select("u", "v").union(decided), met.drop("centre"), texts
 
 
 def _connect(group: pa.Table) -> pa.Table:
@@ -220,7 +225,7 @@ def _blocks(members: DataFrame, links: DataFrame, distinct: DataFrame, texts: Da
 def _links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (u, v) of similar documents that connect every bucket's similar members."""
     members = stored(distinct.select("doc_id", "size", F.explode("bands").alias("bucket")), "near-members")
-    links, members = _met(members, distinct, texts)
+    links, members, texts = _met(members, distinct, texts)
     return links.union(_blocks(members, links, distinct, texts)
                        .groupBy("bucket", "one", "other").applyInArrow(_connect, "u long, v long"))
 

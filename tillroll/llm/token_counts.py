@@ -23,8 +23,9 @@ from tillroll.llm.tokens import tokenizer_path
 SPACE = "▁"
 #: What an unknown character scores below the vocabulary's lowest piece.
 UNKNOWN_PENALTY = 10.0
-#: Distinct words whose counts a Python worker keeps; about 150 bytes each.
-WORDS_KEPT = 1_500_000
+#: Distinct words whose counts a Python worker keeps at once: with words this long at most, about 60 MB.
+WORDS_KEPT = 300_000
+LONGEST_KEPT = 64
 _COUNTERS: dict[str, "WordCounts"] = {}
 
 
@@ -71,7 +72,9 @@ class WordCounts(dict):
 
     def __missing__(self, word: str) -> int:
         pieces = self.count(SPACE + word.replace(" ", SPACE))
-        if len(self) < WORDS_KEPT:
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:  # frequent words are back at once
+                self.clear()
             self[word] = pieces
         return pieces
 

@@ -9,8 +9,9 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer, normalizers
 
-#: Distinct words whose ids a Python worker keeps; about 250 bytes each.
-WORDS_KEPT = 1_000_000
+#: Distinct words whose ids a Python worker keeps at once: with words this long at most, about 50 MB.
+WORDS_KEPT = 200_000
+LONGEST_KEPT = 64
 _ENCODERS: dict[str, Callable[[bytes], bytes]] = {}
 
 
@@ -44,7 +45,9 @@ class _WordIds(dict):
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
-        if len(self) < WORDS_KEPT:
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:  # frequent words are back at once
+                self.clear()
             self[word] = ids
         return ids
 
