@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 
@@ -69,10 +70,24 @@ def test_stream_index_lists_documents_in_order(spark, corpus_folder, ids):
 
 
 def test_counts_equal_a_unigram_tokenizer(spark, corpus_folder):
-    vocabulary = token_counts.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = token_counts.scored_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     low = min(score for _, score in vocabulary)
     octets = [(f"<0x{i:02X}>", low) for i in range(256)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", low), *octets, *vocabulary], 0, True))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
     found = {r.doc_id: r.n_tokens for r in token_counts.document_tokens(spark, corpus_folder).collect()}
     assert found == {r[0]: len(tokenizer.encode(r[1] or "").ids) for r in rows()}
+
+
+def test_a_unigram_file_keeps_its_scores():
+    own = [("a", -1.5), ("b", -2.25), ("ab", -2.5)]
+    assert token_counts.with_probabilities(own) == own
+    merged = token_counts.with_probabilities([("ab", 0.0), ("a", -1.0), ("b", -2.0)])
+    assert [x for x, _ in merged] == ["ab", "a", "b"] and merged[0][1] == -math.log(2)
+
+
+def test_frequent_words_return_after_a_full_cache(monkeypatch):
+    monkeypatch.setattr(token_counts, "WORDS_KEPT", 2)
+    counts = token_counts.WordCounts([("\u2581", -3.0), ("a", -1.0), ("aa", -1.5)])
+    assert [counts[x] for x in ("a", "aa", "aaa", "a", "a" * 200)] == [2, 2, 3, 2, 101]
+    assert len(counts) <= 2 and "a" * 200 not in counts

@@ -65,9 +65,10 @@ def _uniform(seed: int) -> Column:
 def take_to_targets(sizes: DataFrame, targets: DataFrame, most_copies: int, seed: int = 17) -> DataFrame:
     """Add ``copies``, the times each document is taken, and its source's columns.
 
-    ``sizes`` has doc_id, source, size and weight (a preference within the
-    source; NULL or negative: 0). Documents of size 0 are taken 0 times. Rows
-    with the same doc_id share their random number and are ordered by size.
+    ``sizes`` has doc_id, source, size, weight (a preference within the source;
+    NULL or negative: 0) and row, a unique number. Documents of size 0 are taken
+    0 times. Rows with the same doc_id share their random number and are ordered
+    by size, then by row; each counts as a document of its own.
     """
     weight = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
     means = (sizes.groupBy("source").agg(F.sum(weight * F.col("size")).alias("weighted"))
@@ -98,14 +99,14 @@ def take_to_targets(sizes: DataFrame, targets: DataFrame, most_copies: int, seed
              .drop("_source", "_interval"))
     inside = F.col("before") < F.col("left")
     split = stored(dealt.where(inside & (F.col("upto") > F.col("left"))), "mix-border")
-    order = Window.partitionBy("source").orderBy("odds", "doc_id", "size")
+    order = Window.partitionBy("source").orderBy("odds", "doc_id", "size", "row")
     border = (split.withColumn("upto", F.col("before") + F.sum("size").over(
                   order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("extra", (F.col("upto") <= F.col("left")).cast("int")))
     rest = (dealt.where(F.coalesce(~(inside & (F.col("upto") > F.col("left"))), F.lit(True)))
             .withColumn("extra", F.coalesce((F.col("upto") <= F.col("left")).cast("int"), F.lit(0))))
     taken = stored(rest.unionByName(border).withColumn("copies", (F.col("whole") + F.col("extra")).cast("long"))
-                   .select("doc_id", "source", "size", "source_size", "target", "copies", "extra",
+                   .select("row", "doc_id", "source", "size", "source_size", "target", "copies", "extra",
                            (F.col("odds").isNotNull()).alias("open")), "mix-taken")
     return _settle(taken)
 
@@ -121,12 +122,12 @@ def _settle(taken: DataFrame) -> DataFrame:
                  .join(gaps, F.col("source").eqNullSafe(F.col("_source"))
                        & (F.abs(F.col("gap") - F.col("step")) < F.abs(F.col("gap")))))
         best = (moves.groupBy("source")
-                .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("step")), "doc_id", "size", "extra")).alias("best"))
-                .select("best.doc_id", "best.size", (1 - 2 * F.col("best.extra")).alias("more")))
+                .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("step")), "doc_id", "size", "extra", "row")).alias("best"))
+                .select("best.row", (1 - 2 * F.col("best.extra")).alias("more")))
         more = F.coalesce("more", F.lit(0))
-        taken = (taken.join(best, ["doc_id", "size"], "left")
+        taken = (taken.join(best, "row", "left")
                  .withColumns({"extra": F.col("extra") + more, "copies": F.col("copies") + more}).drop("more"))
-    return taken.drop("extra", "open")
+    return taken.drop("row", "extra", "open")
 
 
 def mix(docs: DataFrame, weights: list[float], share: float, most_copies: int = 2,
@@ -136,11 +137,12 @@ def mix(docs: DataFrame, weights: list[float], share: float, most_copies: int =
     A document's size is its number of words (NULL text: 0). Sources take
     ``weights`` in turn and share ``share`` times all words, see
     ``source_targets``. ``preference`` names a column of weights within a
-    source. An empty table gives an empty mix.
+    source. Every row is a document, also where doc_ids repeat or are NULL. An
+    empty table gives an empty mix.
     """
     weight = F.col(preference).cast("double") if preference else F.lit(1.0)
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               weight.alias("weight")), "mix-sizes")
+                               weight.alias("weight"), F.monotonically_increasing_id().alias("row")), "mix-sizes")
     return take_to_targets(sizes, source_targets(sizes, weights, share, most_copies), most_copies)
 
 

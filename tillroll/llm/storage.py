@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import new_run_folder
 
 PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,4 +28,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    if _made.get() is not None:
+        _made.get().append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def only_last_kept(spark: SparkSession) -> Iterator[list[str]]:
+    """At the end of the block, delete all tables that ``stored`` wrote inside it, but for the last one.
+
+    Gives the list of their folders. Folders put into it that ``stored`` made before go as
+    well, so a chain of steps can pass on what it no longer needs.
+    """
+    made: list[str] = []
+    before = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(before)
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for folder in made[:-1]:
+        path = files.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -29,17 +29,23 @@ LONGEST_KEPT = 64
 _COUNTERS: dict[str, "WordCounts"] = {}
 
 
-def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces of a sentencepiece file with log-probabilities by Zipf's law.
+def scored_vocabulary(path: str) -> list[tuple[str, float]]:
+    """Pieces of a sentencepiece file with their log-probabilities.
 
-    Byte-pair files give pieces in order of their merges, most frequent first, with no
-    probabilities. The piece of rank r gets ``-log(r + 1)``. Control and byte pieces
-    are left out.
+    Unigram files have them. Byte-pair files only number their pieces in order of their
+    merges, most frequent first: there the piece of rank r gets ``-log(r + 1)``, as by Zipf's
+    law. Control and byte pieces are left out.
     """
     model = SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
+    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return [(piece, -math.log(rank + 1)) for rank, piece in enumerate(pieces, 1)]
+    return with_probabilities(pieces)
+
+
+def with_probabilities(pieces: list[tuple[str, float]]) -> list[tuple[str, float]]:
+    """``pieces`` as they are, unless their scores only count down by one."""
+    merges = len(pieces) > 1 and all(one - other == 1 for (_, one), (_, other) in zip(pieces, pieces[1:]))
+    return [(piece, -math.log(rank + 1)) for rank, (piece, _) in enumerate(pieces, 1)] if merges else pieces
 
 
 class WordCounts(dict):
@@ -91,7 +97,7 @@ def token_count(text: Column, path: str) -> Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         if path not in _COUNTERS:
-            _COUNTERS[path] = WordCounts(ranked_vocabulary(path))
+            _COUNTERS[path] = WordCounts(scored_vocabulary(path))
         return texts.map(lambda x: _COUNTERS[path].text(x or "")).astype("int64")
 
     return count(text)
