@@ -86,7 +86,7 @@ def test_a_unigram_file_keeps_its_scores():
     assert [x for x, _ in merged] == ["ab", "a", "b"] and merged[0][1] == -math.log(2)
 
 
-def test_frequent_words_return_after_a_full_cache(monkeypatch):
+def test_words_count_alike_beyond_the_cache(monkeypatch):
     monkeypatch.setattr(token_counts, "WORDS_KEPT", 2)
     counts = token_counts.WordCounts([("\u2581", -3.0), ("a", -1.0), ("aa", -1.5)])
     assert [counts[x] for x in ("a", "aa", "aaa", "a", "a" * 200)] == [2, 2, 3, 2, 101]

@@ -27,7 +27,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later uses neither recompute it nor depend on the executors that made it.
     """
     folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     if _made.get() is not None:
         _made.get().append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -41,11 +41,13 @@ def only_last_kept(spark: SparkSession) -> Iterator[list[str]]:
     well, so a chain of steps can pass on what it no longer needs.
     """
     made: list[str] = []
-    before = _made.set(made)
+    outer, before = _made.get(), _made.set(made)
     try:
         yield made
     finally:
         _made.reset(before)
+        if outer is not None:
+            outer.extend(made[-1:])  # which deletes it in its turn
     files = spark.sparkContext._jvm.org.apache.hadoop.fs
     for folder in made[:-1]:
         path = files.Path(folder)

@@ -23,8 +23,8 @@ from tillroll.llm.tokens import tokenizer_path
 SPACE = "▁"
 #: What an unknown character scores below the vocabulary's lowest piece.
 UNKNOWN_PENALTY = 10.0
-#: Distinct words whose counts a Python worker keeps at once: with words this long at most, about 60 MB.
-WORDS_KEPT = 300_000
+#: Distinct words whose counts a Python worker keeps, and the longest of them: about 60 MB, 100 MB at most.
+WORDS_KEPT = 500_000
 LONGEST_KEPT = 64
 _COUNTERS: dict[str, "WordCounts"] = {}
 
@@ -78,9 +78,7 @@ class WordCounts(dict):
 
     def __missing__(self, word: str) -> int:
         pieces = self.count(SPACE + word.replace(" ", SPACE))
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:  # frequent words are back at once
-                self.clear()
+        if len(self) < WORDS_KEPT and len(word) <= LONGEST_KEPT:  # frequent words come early
             self[word] = pieces
         return pieces
 

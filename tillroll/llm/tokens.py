@@ -9,8 +9,8 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer, normalizers
 
-#: Distinct words whose ids a Python worker keeps at once: with words this long at most, about 50 MB.
-WORDS_KEPT = 200_000
+#: Distinct words whose ids a Python worker keeps, and the longest of them: about 80 MB, 130 MB at most.
+WORDS_KEPT = 500_000
 LONGEST_KEPT = 64
 _ENCODERS: dict[str, Callable[[bytes], bytes]] = {}
 
@@ -45,9 +45,7 @@ class _WordIds(dict):
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:  # frequent words are back at once
-                self.clear()
+        if len(self) < WORDS_KEPT and len(word) <= LONGEST_KEPT:  # frequent words come early
             self[word] = ids
         return ids
 
