@@ -6,6 +6,8 @@ to the session's shared folder before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm import line_repeats, mixing, near_duplicates, packing, quality
@@ -27,6 +29,12 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.join(unclear, same, "left_anti").unionByName(added)
 
 
+def decided(decision: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """Store what ``decision()`` returns and delete the tables that it was worked out from."""
+    with only_last_kept(spark):
+        return stored(decision(), "corpus-decision")
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose quality score is below the accepted one.
 
@@ -34,8 +42,9 @@ def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     which the later stages need to keep them.
     """
     docs = identified(docs)
-    found = quality.scored(docs, read_table(spark, folder, "labels"))
-    return docs.join(found.where(F.col("score") >= quality.ACCEPTED).select("doc_id"), "doc_id", "left_semi")
+    accepted = decided(lambda: quality.scored(docs, read_table(spark, folder, "labels"))
+                       .where(F.col("score") >= quality.ACCEPTED).select("doc_id"), spark)
+    return docs.join(accepted, "doc_id", "left_semi")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +59,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near duplicates. NULL and empty texts are one class."""
-    classes = near_duplicates.duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    firsts = decided(lambda: near_duplicates.duplicate_classes(docs).where("doc_id = class_id").select("doc_id"), spark)
+    return docs.join(firsts, "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Texts without words, NULL ones too, are never taken.
     """
-    taken = mixing.mix(docs, weights=[3, 1, 2], share=1.5).where("copies > 0").select("doc_id", "copies")
+    taken = decided(lambda: mixing.mix(docs, weights=[3, 1, 2], share=1.5).where("copies > 0").select("doc_id", "copies"), spark)
     return (docs.join(taken, "doc_id").withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
 
