@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 class MergeConflictError(RuntimeError):
@@ -102,3 +102,37 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     merged = joined.select(*out)
     untouched = target.where(~F.coalesce(target_in, F.lit(False)))
     return merged.unionByName(untouched)
+
+
+def changing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                  update_columns: Sequence[str] | None = None, scope: Scope | None = None) -> DataFrame:
+    """Source rows that a merge inserts, or that change a value of a row they match.
+
+    Adds ``_matched``, ``_alike`` (source rows with the same key that may match) and
+    ``_old_<column>`` for each update column. Each input is read once: rows are counted
+    per key in the shuffle that the join needs anyway. Rows with ``_matched`` and
+    ``_alike`` above 1 are conflicts, which ``raise_conflicts`` looks for. A row that
+    changes several target rows appears once for each.
+    """
+    keys, columns = list(keys), target.columns
+    update = list(update_columns if update_columns is not None else [c for c in columns if c not in keys])
+    inside = F.coalesce(_in_scope(source, keys, scope), F.lit(False))
+    alike = F.count(F.when(F.col("_inside"), 1)).over(Window.partitionBy(*keys))
+    rows = source.select(*columns, inside.alias("_inside")).withColumn("_alike", alike)
+    known = target.where(_in_scope(target, keys, scope)).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], *[F.col(c).alias(f"_old_{c}") for c in update], F.lit(True).alias("_known"))
+    joined = rows.join(known, [F.col(k) == F.col(f"_key_{k}") for k in keys] + [F.col("_inside")], "left")
+    differs = F.lit(False)
+    for c in update:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    matched = F.col("_known").isNotNull()
+    return (joined.where(~matched | differs | (F.col("_alike") > 1))
+            .select(*columns, matched.alias("_matched"), "_alike", *[f"_old_{c}" for c in update]))
+
+
+def raise_conflicts(changes: DataFrame, keys: Sequence[str]) -> None:
+    """Raise :class:`MergeConflictError` if stored ``changing_rows`` hold a conflict."""
+    found = changes.where(F.col("_matched") & (F.col("_alike") > 1)).select(*keys, "_alike").limit(5).collect()
+    if found:
+        shown = "; ".join(", ".join(f"{k}={row[k]}" for k in keys) + f" x{row['_alike']}" for row in found)
+        raise MergeConflictError(f"merge would match one target row with several source rows: {shown}")

@@ -10,26 +10,29 @@ Layout under a lake root::
     clean/YYYY/MM/DD/<table>          silver Parquet
     modeling/YYYY/MM/DD/<table>       gold Parquet
     staging/staging_<table>           gold cast to warehouse types
+    run_log/load_date=<date>          row counts and failed rules of each load
     warehouse/                        published versions and commit log
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tillroll.operators.quality import QualityGateError
-from tillroll.operators.upsert import Scope, upsert
+from tillroll.operators.upsert import Scope, changing_rows, raise_conflicts, upsert
 from tillroll.plans import cleaning
 from tillroll.plans.gates import check_sources, load_gate_report
 from tillroll.plans.pipeline import Silver, model
-from tillroll.schemas import GOLD_FIELDS, SILVER_FIELDS, SOURCE_FIELDS
+from tillroll.schemas import FACT_PARTITION_COLUMN, GOLD_FIELDS, SILVER_FIELDS, SOURCE_FIELDS
+from tillroll.session import checkpoint_root
 from tillroll.sources import zones
-from tillroll.sources.staging import drop_staging, stage
+from tillroll.sources.staging import drop_staging, stage, staging_path
 from tillroll.sources.tables import SOURCE_TABLES, Sources
 from tillroll.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
@@ -68,22 +71,29 @@ def _counts(named: dict[str, DataFrame], name_col: str, count_col: str) -> DataF
 
 # -- stages ---------------------------------------------------------------------
 
+RunCounts = dict[tuple[str, str], int]
+
+
 @contextmanager
-def _logged(df: DataFrame, stage: str, load_date: str, table: str) -> Iterator[DataFrame]:
-    """Log the rows of ``df`` that the write inside the block passes on."""
+def _logged(df: DataFrame, stage: str, load_date: str, table: str, counts: RunCounts | None) -> Iterator[DataFrame]:
+    """Log the rows of ``df`` that the write inside the block passes on, and add them to ``counts``."""
     seen = Observation()
     yield df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    log.info("%s %s %s: %d rows", stage, load_date, table, seen.get.get("rows", 0))
+    rows = seen.get.get("rows", 0)
+    log.info("%s %s %s: %d rows", stage, load_date, table, rows)
+    if counts is not None:
+        counts[stage, table] = rows
 
 
-def land(spark: SparkSession, sources: Sources, lake: str, load_date: str) -> dict[str, DataFrame]:
+def land(spark: SparkSession, sources: Sources, lake: str, load_date: str,
+         counts: RunCounts | None = None) -> dict[str, DataFrame]:
     """Land the five extracts as CSV; items only for the extracted orders."""
     landed = {}
     for table in SOURCE_TABLES:
         df = sources.table(table)
         if table == "order_items":
             df = cleaning.landed_items(df, sources.orders)
-        with _logged(df, "landed", load_date, table) as counted:
+        with _logged(df, "landed", load_date, table, counts) as counted:
             path = zones.land_csv(counted, lake, load_date, table, SOURCE_FIELDS[table])
         landed[table] = zones.read_csv(spark, path, SOURCE_FIELDS[table])
     return landed
@@ -94,7 +104,7 @@ def read_landed(spark: SparkSession, lake: str, load_date: str) -> Sources:
                                         SOURCE_FIELDS[t]) for t in SOURCE_TABLES})
 
 
-def clean_zone(spark: SparkSession, lake: str, load_date: str) -> dict[str, DataFrame]:
+def clean_zone(spark: SparkSession, lake: str, load_date: str, counts: RunCounts | None = None) -> dict[str, DataFrame]:
     """The cleaning job: landed CSV to four silver tables under the date."""
     raw = read_landed(spark, lake, load_date)
     orders = cleaning.clean_orders(raw.orders)
@@ -107,7 +117,7 @@ def clean_zone(spark: SparkSession, lake: str, load_date: str) -> dict[str, Data
     written = {}
     for table, df in silver.items():
         path = zones.table_path(lake, zones.CLEAN, load_date, table)
-        with _logged(df, "cleaned", load_date, table) as counted:
+        with _logged(df, "cleaned", load_date, table, counts) as counted:
             zones.write_parquet(counted, path)
         written[table] = zones.read_parquet(spark, path)
     return written
@@ -121,13 +131,13 @@ def read_silver(spark: SparkSession, lake: str, load_date: str) -> Silver:
     return Silver(orders=None, **tables)
 
 
-def model_zone(spark: SparkSession, lake: str, load_date: str) -> dict[str, DataFrame]:
+def model_zone(spark: SparkSession, lake: str, load_date: str, counts: RunCounts | None = None) -> dict[str, DataFrame]:
     """The modelling job: silver to four gold tables under the date."""
     star = model(read_silver(spark, lake, load_date)).as_dict()
     written = {}
     for table, df in star.items():
         path = zones.table_path(lake, zones.MODELING, load_date, table)
-        with _logged(df, "modelled", load_date, table) as counted:
+        with _logged(df, "modelled", load_date, table, counts) as counted:
             zones.write_parquet(counted, path)
         written[table] = zones.read_parquet(spark, path)
     return written
@@ -147,12 +157,58 @@ def merge_tables(current: dict[str, DataFrame], staged: dict[str, DataFrame]) ->
     return merged
 
 
-def merge_and_publish(spark: SparkSession, lake: str, staged: dict[str, DataFrame]) -> str:
-    """Merge staging into the warehouse, publish all four tables, drop staging."""
+def write_run_log(spark: SparkSession, lake: str, load_date: str, counts: RunCounts) -> None:
+    """Keep a load's row counts in the lake's run log; a rerun of the date replaces its rows."""
+    rows = [(stage, table, count) for (stage, table), count in counts.items()]
+    (spark.createDataFrame(rows, "stage string, table_name string, row_count bigint").coalesce(1)
+     .write.mode("overwrite").parquet(f"{lake.rstrip('/')}/run_log/load_date={load_date}"))
+
+
+def read_run_log(spark: SparkSession, lake: str) -> DataFrame:
+    """``(load_date, stage, table_name, row_count)`` of all loads of a lake."""
+    log = spark.read.schema("stage string, table_name string, row_count bigint, load_date date").parquet(f"{lake.rstrip('/')}/run_log")
+    return log.select("load_date", "stage", "table_name", "row_count")
+
+
+def _distinct_days(*columns: DataFrame) -> list[dt.date | None]:
+    """Order days in any of the given one-column tables: a bounded list for the driver."""
+    return [r[0] for r in _union([c.toDF("day") for c in columns]).distinct().collect()]
+
+
+def merge_and_publish(spark: SparkSession, lake: str, staged: dict[str, DataFrame],
+                      merge_from: str = MERGE_RANGE_START, counts: RunCounts | None = None) -> str:
+    """Merge staging into the warehouse, publish all four tables, drop staging.
+
+    Each staged table meets its warehouse table once, which finds the rows that change
+    something and conflicts. Of the fact only the order days of these rows are read again
+    and rewritten. Fact rows dated before ``merge_from`` never match.
+    """
     warehouse = Warehouse(spark, f"{lake.rstrip('/')}/warehouse")
-    merged = merge_tables(warehouse.tables(), staged)
-    version = warehouse.publish(merged)
-    drop_staging(spark, lake, WAREHOUSE_TABLES)
+    counts = {} if counts is None else counts
+    merged, days, first = {}, None, warehouse.current_version() is None
+    for table in WAREHOUSE_TABLES:
+        keys, update, scope = MERGE_RULES[table]
+        scope = scope and Scope(scope.column, merge_from)
+        rows = staged[table]
+        counts["staged", table] = counts["inserted", table] = rows.count()
+        if first:
+            merged[table] = rows
+        else:
+            current, path = warehouse.table(table), staging_path(lake, f"{table}_changes")
+            changing_rows(current, rows, keys, update, scope).write.mode("overwrite").parquet(path)
+            changes = spark.read.parquet(path)
+            raise_conflicts(changes, keys)
+            counts["inserted", table] = changes.where("not _matched").count()
+            if table == "fact_order_items":
+                days = _distinct_days(changes.select(FACT_PARTITION_COLUMN),
+                                      changes.where("_matched").select(f"_old_{FACT_PARTITION_COLUMN}"))
+                current = warehouse.fact_days(days)
+            # a row that changes several target rows is listed for each of them
+            changes = changes.where("not _matched").union(changes.where("_matched").dropDuplicates(keys))
+            merged[table] = upsert(current, changes.select(*current.columns), keys, update, scope, check=False)
+        counts["updated", table] = counts["staged", table] - counts["inserted", table]
+    version = warehouse.publish(merged, days)
+    drop_staging(spark, lake, [*WAREHOUSE_TABLES, *([] if first else [f"{t}_changes" for t in WAREHOUSE_TABLES])])
     return version
 
 
@@ -172,8 +228,12 @@ class LoadResult:
 
 
 def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date: str,
-                   enforce_gates: bool = True, stop_after: str | None = None) -> LoadResult:
-    """One daily run for ``load_date``; the date is its only business argument.
+                   enforce_gates: bool = True, stop_after: str | None = None,
+                   merge_from: str = MERGE_RANGE_START, fail_loudly: bool = False) -> LoadResult:
+    """One daily run for ``load_date``.
+
+    Orders dated before ``merge_from`` are never updated. With ``fail_loudly`` a failed
+    gate raises, for schedulers that expect a failed task, instead of returning a result.
 
     ``stop_after`` ends the run after the named stage (land, clean, model),
     as an operator stopping a run would. With ``enforce_gates`` a failed
@@ -181,13 +241,14 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
     was; otherwise the gate is only reported.
     """
     check_sources(spark, sources.as_dict())
-    land(spark, sources, lake, load_date)
+    counts: RunCounts = {}
+    land(spark, sources, lake, load_date, counts)
     if stop_after == "land":
         return LoadResult(load_date, "stopped", "land")
-    clean_zone(spark, lake, load_date)
+    clean_zone(spark, lake, load_date, counts)
     if stop_after == "clean":
         return LoadResult(load_date, "stopped", "clean")
-    gold = model_zone(spark, lake, load_date)
+    gold = model_zone(spark, lake, load_date, counts)
     if stop_after == "model":
         return LoadResult(load_date, "stopped", "model")
     report = load_gate_report(gold).collect()
@@ -195,11 +256,19 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
     log.info("load gate %s: %d of %d rules failed", load_date, len(failed), len(report))
     for rule in failed:
         log.warning("load gate %s: failed %s", load_date, rule.asDict())
+    counts |= {("failed_rules", t): sum(r["table_name"] == t for r in failed) for t in GOLD_TABLES}
     if failed and enforce_gates:
         log.error("load gate failed %d rule(s) for %s", len(failed), load_date)
-        return LoadResult(load_date, "failed", "load_gate", report)
+        write_run_log(spark, lake, load_date, counts)
+        result = LoadResult(load_date, "failed", "load_gate", report)
+        if fail_loudly:
+            enforce_result(result)
+        return result
     staged = stage(spark, gold, lake)
-    version = merge_and_publish(spark, lake, staged)
+    version = merge_and_publish(spark, lake, staged, merge_from, counts)
+    published = Warehouse(spark, f"{lake.rstrip('/')}/warehouse").tables(version)
+    counts |= {("warehouse", r["table_name"]): r["rows"] for r in _counts(published, "table_name", "rows").collect()}
+    write_run_log(spark, lake, load_date, counts)
     return LoadResult(load_date, "succeeded", "publish", report, version)
 
 
@@ -210,6 +279,30 @@ def enforce_result(result: LoadResult) -> None:
                                result.failed_rules)
 
 
+def backfill(warehouse: Warehouse, newer: dict[str, DataFrame], first: str, last: str) -> str:
+    """Reload the orders of a range of order dates from a newer star schema, and publish.
+
+    An order is in range when any of its lines, old or new, is dated from ``first`` to
+    ``last``. If ``newer`` holds it, all its lines are replaced, whatever their dates or
+    keys. All other orders stay. The dimensions are merged as well, so that every new key
+    is found. A second run changes nothing.
+    """
+    current, fact = warehouse.tables(), newer["fact_order_items"].select(*gold_columns("fact_order_items"))
+    dated = F.col(FACT_PARTITION_COLUMN).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    orders = (warehouse.fact_range(first, last).select("order_id").union(fact.where(dated).select("order_id")).distinct()
+              .join(fact.select("order_id"), "order_id", "left_semi"))
+    checkpoint_root(warehouse.spark)
+    orders = orders.checkpoint()
+    lines = fact.join(orders, "order_id", "left_semi").checkpoint()
+    replaced = current["fact_order_items"].join(orders, "order_id", "left_semi")
+    days = _distinct_days(lines.select(FACT_PARTITION_COLUMN), replaced.select(FACT_PARTITION_COLUMN))
+    merged = {"fact_order_items": warehouse.fact_days(days).join(orders, "order_id", "left_anti").unionByName(lines)}
+    for table in WAREHOUSE_TABLES[1:]:
+        keys, update, scope = MERGE_RULES[table]
+        merged[table] = upsert(current[table], newer[table].select(*gold_columns(table)), keys, update, scope)
+    return warehouse.publish(merged, days)
+
+
 def zone_counts(spark: SparkSession, lake: str, load_date: str) -> DataFrame:
     """Row counts of every table written under the date, per zone."""
     parts = []

@@ -99,6 +99,22 @@ def two_day_load(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, f"{lake}/warehouse").table("fact_order_items")
 
 
+def load_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each stage of two consecutive daily loads, from the log that both write."""
+    lake = _lake(spark, "run-log")
+    for load_date, read in ((LOAD_DATE, read_sources), (NEXT_DATE, read_next_day_sources)):
+        load.run_daily_load(spark, read(spark, folder), lake, load_date, enforce_gates=False)
+    return load.read_run_log(spark, lake).where("stage <> 'modelled'")
+
+
+def backfill_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the base extract, then reload the orders of December 2024 from the next day's snapshot."""
+    warehouse = Warehouse(spark, f"{_lake(spark, 'backfill')}/warehouse")
+    warehouse.publish(star_from_folder(spark, folder).as_dict())
+    load.backfill(warehouse, next_day_star_from_folder(spark, folder).as_dict(), "2024-12-01", "2024-12-31")
+    return warehouse.table("fact_order_items")
+
+
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that lost or doubled units between the source and the warehouse after two loads."""
     sources = read_next_day_sources(spark, folder)

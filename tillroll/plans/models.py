@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.functions.dates import key_to_date
 from tillroll.functions.text import canonical_status
@@ -98,9 +97,24 @@ def return_scores(lines: DataFrame) -> DataFrame:
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                      regParam=0.01))
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(score)
-    return scored.select("order_id", "product_key",
-                         vector_to_array("probability")[1].alias("return_probability"))
+    return score.select("order_id", "product_key", _compiled(model, categorical).alias("return_probability"))
+
+
+def _compiled(model: PipelineModel, categorical: list[str]) -> Column:
+    """The fitted probability as arithmetic on columns, so that scoring carries no model object.
+
+    Text that was not seen in training has a coefficient of its own, as in the model.
+    """
+    indexer, encoder, assembler, regression = model.stages
+    weights = iter(regression.coefficients.toArray().tolist())
+    total = F.lit(float(regression.intercept))
+    for name in assembler.getInputCols()[:-len(categorical)]:
+        total = total + F.col(name) * next(weights)
+    for name, labels, size in zip(categorical, indexer.labelsArray, encoder.categorySizes):
+        own = [next(weights) for _ in range(size)]  # one for each label, then for unseen text
+        known = F.create_map(*[F.lit(x) for pair in zip(labels, own) for x in pair]) if labels else F.create_map()
+        total = total + F.coalesce(F.try_element_at(known, F.col(name)), F.lit(own[len(labels)] if len(own) > len(labels) else 0.0))
+    return 1 / (1 + F.exp(-total))
 
 
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """The published warehouse: four tables, replaced together or not at all.
 
-Each publish writes all four tables into a new version folder
-``<root>/versions/<version>/<table>`` and, only after the last write has
-committed, appends one record to the commit log ``<root>/_commits``.
-Readers resolve the newest committed version, so they see every table of a
-run or the previous run's tables, never a mix; a run that stops midway
-leaves an uncommitted folder that no reader looks at. The fact is stored
-partitioned by order day.
+Dimensions are written whole into ``<root>/versions/<version>/<table>``. The fact
+is kept by order day, in ``<root>/fact_order_items/created_at_partition=<day>/version=<version>``,
+and a publish writes only the days that changed. After the last write has committed,
+one record in the commit log ``<root>/_commits`` names the version and, for every day
+of the fact, the version that holds it. Readers follow the newest record, so they see
+all tables of a run or those of the run before, never a mix; a run that stops midway
+leaves folders that no record names.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tillroll.schemas import FACT_PARTITION_COLUMN, GOLD_FIELDS, struct_from_fields
+from tillroll.schemas import FACT_PARTITION_COLUMN, GOLD_FIELDS, conform, struct_from_fields
 
+FACT = "fact_order_items"
+COMMIT = "version string, committed_at long, fact_days array<struct<day: string, version: string>>"
 WAREHOUSE_TABLES = ["fact_order_items", "dim_products", "dim_users", "dim_distributions"]
 
 
@@ -38,16 +42,25 @@ def write_partitioned_fact(fact: DataFrame, path: str) -> None:
 def read_fact_range(spark: SparkSession, path: str, start: str | None, end: str | None) -> DataFrame:
     """Rows of a day-partitioned fact with order day in ``[start, end]``.
 
-    Both bounds are required. The filter is on the partition column, so only
-    the day folders in range are listed and read.
+    Both bounds are required. Only the folders of days in range are listed and read.
     """
+    first, last = _range(start, end)
+    days = ",".join((first + dt.timedelta(n)).isoformat() for n in range((last - first).days + 1))
+    day = F.col(FACT_PARTITION_COLUMN)
+    try:
+        fact = (spark.read.schema(struct_from_fields(GOLD_FIELDS["fact_order_items"])).option("basePath", path)
+                .parquet(f"{path.rstrip('/')}/{FACT_PARTITION_COLUMN}={{{days}}}"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, "fact_order_items")  # no sales in range
+    return fact.where((day >= F.lit(first)) & (day <= F.lit(last)))
+
+
+def _range(start: str | None, end: str | None) -> tuple[dt.date, dt.date]:
     if not start or not end:
         raise DateRangeRequired("a start and an end date are required to read the fact")
-    day = F.col(FACT_PARTITION_COLUMN)
-    fact = spark.read.parquet(path)
-    cols = [name for name, _ in GOLD_FIELDS["fact_order_items"]]
-    return (fact.where((day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date")))
-            .select(*cols))
+    return dt.date.fromisoformat(start), dt.date.fromisoformat(end)
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
@@ -66,30 +79,57 @@ class Warehouse:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def current_version(self) -> str | None:
-        """Newest committed version, or None for a warehouse never published.
+    def _log(self) -> DataFrame | None:
+        """Records of all publishes, or None before the first.
 
         A commit log that exists but cannot be read is an error: taking it for an
         empty warehouse would publish the next version without the history.
         """
         try:
-            log = self.spark.read.schema("version string, committed_at long").option("mode", "FAILFAST").json(self._commits)
-            row = log.agg(F.max("version").alias("v")).collect()[0]
+            return self.spark.read.schema(COMMIT).option("mode", "FAILFAST").json(self._commits)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        return row["v"]
 
-    def _path(self, version: str, table: str) -> str:
-        return f"{self.root}/versions/{version}/{table}"
+    def versions(self) -> list[str]:
+        """All committed versions, oldest first."""
+        log = self._log()
+        return [] if log is None else sorted(r.version for r in log.select("version", "committed_at").collect())
+
+    def current_version(self) -> str | None:
+        """Newest committed version, or None for a warehouse never published."""
+        return max(self.versions(), default=None)
+
+    def _fact_days(self, version: str | None) -> dict[str | None, str]:
+        """For each order day of the fact, the version whose folder holds it."""
+        if version is None:
+            return {}
+        record = self._log().where(F.col("version") == version).first()
+        if record is None:
+            raise ValueError(f"version {version} was never published")
+        return {r.day: r.version for r in record.fact_days or []}
+
+    def fact_days(self, days: Sequence[dt.date | None] | None = None, version: str | None = None) -> DataFrame:
+        """The fact of the given order days (default: all). No other folder is listed."""
+        held = self._fact_days(version or self.current_version())
+        wanted = held if days is None else {None if d is None else str(d) for d in days} & held.keys()
+        if not wanted:
+            return empty_table(self.spark, FACT)
+        base = f"{self.root}/{FACT}"
+        folders = [f"{base}/{FACT_PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}/version={held[day]}" for day in wanted]
+        fields = GOLD_FIELDS[FACT]
+        return (self.spark.read.schema(struct_from_fields([*fields, ("version", "string")])).option("basePath", base)
+                .parquet(*folders).select(*[name for name, _ in fields]))
 
     def table(self, table: str, version: str | None = None) -> DataFrame:
         """A published table; an empty table before the first publish."""
         version = version or self.current_version()
         if version is None:
             return empty_table(self.spark, table)
-        df = self.spark.read.parquet(self._path(version, table))
+        if table == FACT:
+            return self.fact_days(version=version)
+        df = self.spark.read.parquet(f"{self.root}/versions/{version}/{table}")
         return df.select(*[name for name, _ in GOLD_FIELDS[table]])
 
     def tables(self, version: str | None = None) -> dict[str, DataFrame]:
@@ -97,25 +137,35 @@ class Warehouse:
         return {t: self.table(t, version) for t in WAREHOUSE_TABLES}
 
     def fact_range(self, start: str | None, end: str | None) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError("the warehouse has no published version")
-        return read_fact_range(self.spark, self._path(version, "fact_order_items"), start, end)
+        """The published fact from ``start`` to ``end``, both required."""
+        first, last = _range(start, end)
+        return self.fact_days([first + dt.timedelta(n) for n in range((last - first).days + 1)])
+
+    def publish(self, tables: dict[str, DataFrame], changed_days: Sequence[dt.date | None] | None = None) -> str:
+        """Write all four tables as a new version, then commit it.
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
-        """Write all four tables as a new version, then commit it."""
+        With ``changed_days`` the fact handed in holds all rows of these order days and no
+        others; all other days stay as they are in the current version.
+        """
         missing = [t for t in WAREHOUSE_TABLES if t not in tables]
         if missing:
             raise ValueError(f"publish needs all four tables; missing {missing}")
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for table in WAREHOUSE_TABLES:
-            df = tables[table].select(*[F.col(n).cast(k).alias(n) for n, k in GOLD_FIELDS[table]])
-            path = self._path(version, table)
-            if table == "fact_order_items":
-                write_partitioned_fact(df, path)
-            else:
-                df.write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(version, time.time_ns())],
-                                            "version string, committed_at long")
+            df = conform(tables[table], GOLD_FIELDS[table])
+            if table != FACT:
+                df.write.parquet(f"{self.root}/versions/{version}/{table}")
+        days = {} if changed_days is None else self._fact_days(self.current_version())
+        for day in changed_days or []:
+            days.pop(None if day is None else str(day), None)
+        if changed_days is None or changed_days:
+            written, day = Observation(), F.col(FACT_PARTITION_COLUMN)
+            fact = conform(tables[FACT], GOLD_FIELDS[FACT]).observe(
+                written, F.collect_set(day.cast("string")).alias("days"), F.max(day.isNull()).alias("undated"))
+            (fact.withColumn("version", F.lit(version)).hint("rebalance", FACT_PARTITION_COLUMN)
+             .write.mode("append").partitionBy(FACT_PARTITION_COLUMN, "version").parquet(f"{self.root}/{FACT}"))
+            seen = written.get
+            days |= dict.fromkeys([*(seen["days"] or []), *([None] if seen["undated"] else [])], version)
+        record = self.spark.createDataFrame([(version, time.time_ns(), list(days.items()))], COMMIT)
         record.coalesce(1).write.mode("append").json(self._commits)
         return version
