@@ -138,6 +138,7 @@ def dq_types(spark: SparkSession, folder: str) -> DataFrame:
         for column in declared:
             if column not in df.columns:
                 rows.append((table, column, declared[column], None, False))
+    rows = [(t, c, want and want.upper(), actual and actual.upper(), same) for t, c, want, actual, same in rows]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, declared_type string, "
               "actual_type string, success boolean")

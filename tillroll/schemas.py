@@ -96,14 +96,7 @@ GOLD_FIELDS: dict[str, Fields] = {
     ],
 }
 
-# Match keys of the four warehouse tables and the column the fact is
-# partitioned by.
-WAREHOUSE_KEYS: dict[str, list[str]] = {
-    "fact_order_items": ["order_id", "product_key"],
-    "dim_products": ["product_key"],
-    "dim_users": ["user_key"],
-    "dim_distributions": ["distribution_center_key"],
-}
+# The column that the fact is partitioned by.
 FACT_PARTITION_COLUMN = "created_at_partition"
 
 
