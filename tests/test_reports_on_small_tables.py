@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tillroll.plans import audits, gates, gold_jobs
+import numpy as np
+import pytest
+
+from tillroll.plans import audits, gates, gold_jobs, reports
 from tillroll.schemas import GOLD_FIELDS, struct_from_fields
 
 
@@ -24,3 +27,25 @@ def test_types_are_named_as_in_sql(spark, sf_small):
     found = {(r.table_name, r.column_name): r for r in gates.dq_types(spark, sf_small).collect()}
     assert found["orders", "order_id"].declared_type == found["orders", "order_id"].actual_type == "BIGINT"
     assert all(r.success for r in found.values())
+
+
+@pytest.mark.parametrize("count", [0, 1, 12, 20_000])
+def test_nearest_centre_equals_brute_force(spark, count):
+    rng = np.random.default_rng(count)
+    # most centres lie in one region, so that many places are far from all but a few
+    centres = np.stack([np.clip(rng.normal(40, 15, count), -90, 90), rng.normal(10, 20, count)], 1)
+    centres[::50] = np.stack([rng.uniform(-90, 90, len(centres[::50])), rng.uniform(-180, 180, len(centres[::50]))], 1)
+    places = np.stack([rng.uniform(-90, 90, 300), rng.uniform(-180, 180, 300)], 1)
+    places[:6] = [(90, 0), (-90, 77), (0, 180), (0, -180), (65.5, 179.99), (-16.5, -179.99)]
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(places)] + [(900, None, 1.0), (901, 91.0, 0.0)]
+    found = reports.nearest_centers(
+        spark.createDataFrame(rows, "user_id long, latitude double, longitude double"),
+        spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(centres)] + [(-1, 95.0, 0.0)],
+                              "distribution_center_id long, latitude double, longitude double")).collect()
+    assert len(found) == (300 if count else 0)
+    (lat, lon), (other_lat, other_lon) = np.radians(places).T, np.radians(centres).T
+    for r in found:
+        half = (np.sin((other_lat - lat[r.user_id]) / 2) ** 2
+                + np.cos(lat[r.user_id]) * np.cos(other_lat) * np.sin((other_lon - lon[r.user_id]) / 2) ** 2)
+        exact = 2 * 6371.0 * np.arcsin(np.sqrt(half))
+        assert abs(r.distance_km - exact.min()) < 1e-6 and abs(exact[r.distribution_center_id] - exact.min()) < 1e-6

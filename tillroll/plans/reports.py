@@ -10,11 +10,14 @@ partial aggregates rather than order lines, and join the small results.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillroll.functions.dates import key_to_date, month_text, utc_date
-from tillroll.functions.geo import haversine_km
+from tillroll.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tillroll.functions.money import MONEY, as_money, money_sum
 from tillroll.functions.text import ORDER_STATUSES, canonical_status, status_rank
 from tillroll.operators.ranking import lower_median, with_positions
@@ -25,8 +28,10 @@ from tillroll.session import checkpoint_root, new_run_folder
 from tillroll.sources.tables import read_source, read_sources
 
 LOAD_CUTOFF = dt.date(2025, 1, 1)
-# Centres are embedded in every user's distance expression; refuse more.
-MAX_CENTERS = 10_000
+# Width of grid cubes of which neighbours cover the whole unit sphere.
+WHOLE_SPHERE = 2.0
+# Centres that each user is compared with at once, about.
+CENTERS_PER_LOOK = 1000
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -503,33 +508,52 @@ def center_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return center_year_shipments(star.fact_order_items, star.dim_distributions)
 
 
+def _cell(size: float) -> list[Column]:
+    """The cube, of the given width, that holds a place on the unit sphere."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return [F.floor(x / size) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def _around(centers: DataFrame, size: float) -> DataFrame:
+    """For every cube, the centres in it and in the 26 cubes around it."""
+    cells = F.array(*_cell(size))
+    shifts = F.array(*[F.array(*map(F.lit, x)) for x in itertools.product((-1, 0, 1), repeat=3)])
+    placed = centers.withColumn("_cell", F.explode(F.transform(shifts, lambda by: F.zip_with(cells, by, lambda x, step: x + step))))
+    return placed.groupBy("_cell").agg(F.collect_list(F.struct("distribution_center_id", "latitude", "longitude")).alias("_centers"))
+
+
 def nearest_centers(users: DataFrame, centers: DataFrame) -> DataFrame:
-    """Nearest distribution centre of every user with valid coordinates.
+    """Nearest distribution centre of every user with valid coordinates; of equally near ones that with the smallest id.
 
-    The centres form a short reference list (checked against ``MAX_CENTERS``)
-    that is embedded in the distance expression, so users are scanned once
-    with no join and no shuffle.
+    Users meet the centres of their own and the neighbouring cubes of a grid around the
+    sphere, which knows no date line and no poles. A centre no farther than a cube is wide
+    is the nearest. Only users without one look again, in cubes twice as wide. A few
+    centres share one cube, and one look settles all users.
     """
-    valid_centers = (centers.where(F.col("latitude").between(-90, 90)
-                                   & F.col("longitude").between(-180, 180))
-                     .select("distribution_center_id", "latitude", "longitude")
-                     .orderBy("distribution_center_id")
-                     .limit(MAX_CENTERS + 1).collect())
-    if len(valid_centers) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} distribution centres")
-    located = users.where(F.col("latitude").between(-90, 90)
-                          & F.col("longitude").between(-180, 180))
-    if not valid_centers:
-        return located.select("user_id", F.lit(None).cast("bigint").alias("distribution_center_id"),
-                              F.lit(None).cast("double").alias("distance_km")).limit(0)
-    candidates = F.array(*[
-        F.struct(haversine_km(F.col("latitude"), F.col("longitude"),
-                              F.lit(float(c.latitude)), F.lit(float(c.longitude))).alias("distance_km"),
-                 F.lit(int(c.distribution_center_id)).cast("bigint").alias("distribution_center_id"))
-        for c in valid_centers])
-    best = F.array_min(candidates)
-    return located.select("user_id", best["distribution_center_id"].alias("distribution_center_id"),
-                          best["distance_km"].alias("distance_km"))
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    centers = centers.where(valid).select("distribution_center_id", "latitude", "longitude")
+    left = users.where(valid).select("user_id", "latitude", "longitude")
+    count, size, found = centers.count(), WHOLE_SPHERE, []
+    if count > CENTERS_PER_LOOK:
+        checkpoint_root(users.sparkSession)
+        size = WHOLE_SPHERE / 2 ** int(math.log2(count / CENTERS_PER_LOOK) / 2 + 1)
+    while True:
+        distances = F.transform("_centers", lambda x: F.struct(
+            haversine_km(F.col("latitude"), F.col("longitude"), x["latitude"], x["longitude"]).alias("distance_km"),
+            x["distribution_center_id"].alias("distribution_center_id")))
+        looked = (left.withColumn("_cell", F.array(*_cell(size))).join(_around(centers, size), "_cell", "left")
+                  .select("user_id", "latitude", "longitude", F.array_min(distances).alias("best")))
+        if size >= WHOLE_SPHERE:
+            found.append(looked.where("best is not null"))
+            break
+        looked = looked.checkpoint()
+        near = F.coalesce(F.col("best.distance_km") <= size * EARTH_RADIUS_KM, F.lit(False))
+        found.append(looked.where(near))
+        left = looked.where(~near).drop("best")
+        if left.isEmpty():
+            break
+        size *= 2
+    return functools.reduce(DataFrame.union, found).select("user_id", "best.distribution_center_id", "best.distance_km")
 
 
 def nearest_center_per_user(spark: SparkSession, folder: str) -> DataFrame:
