@@ -93,6 +93,8 @@ def streaming_item_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- order state --------------------------------------------------------------------
 
+# How long after a later sale an item may still arrive.
+LATENESS = "48 hours"
 ORDER_STATE_COLUMNS = ["user_id", "status", "created_at", "shipped_at", "delivered_at",
                        "returned_at", "source"]
 
@@ -145,12 +147,12 @@ def streaming_order_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- hourly revenue -----------------------------------------------------------------
 
-def hourly_revenue_stream(items: DataFrame, lateness: str = "48 hours") -> DataFrame:
-    """Lines and revenue per UTC hour of item creation.
+def hourly_revenue_stream(items: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Lines and revenue per UTC hour of item creation, for append mode.
 
-    The watermark on ``created_at`` bounds both the deduplication state and
-    the window state: once the watermark passes an hour, that window is
-    final and dropped from state.
+    A window is final once the watermark on ``created_at`` has passed it; it is then
+    written and leaves the state. Copies of an id count once if they arrive before the
+    watermark is past the first of them by ``lateness``; then the id leaves the state too.
     """
     valid = items.where(F.col("created_at").isNotNull() & F.col("id").isNotNull()
                         & F.col("sale_price").isNotNull())
@@ -159,23 +161,36 @@ def hourly_revenue_stream(items: DataFrame, lateness: str = "48 hours") -> DataF
         F.count(F.lit(1)).alias("lines"), F.sum(as_money("sale_price")).alias("revenue"))
 
 
-def streaming_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream-hourly")
-    land_files(read_source(spark, folder, "order_items"), f"{work}/landing", "items")
-    sink = KeyedBatchSink(f"{work}/hourly", ["window_start"])
+def add_hourly_revenue(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Process what has landed since the last call; returns all windows that are final so far."""
     stream = spark.readStream.schema(struct_from_fields(SOURCE_FIELDS["order_items"])) \
-        .option("recursiveFileLookup", "true").parquet(f"{work}/landing")
-    windows = hourly_revenue_stream(stream)
+        .option("recursiveFileLookup", "true").parquet(landing)
+    windows = hourly_revenue_stream(stream).select(
+        F.col("window.start").alias("window_start"), F.col("lines").cast("bigint"), F.col("revenue").cast(MONEY))
+    run_available(lambda ckpt: windows.writeStream.outputMode("append").format("parquet").option("path", f"{work}/hourly")
+                  .option("checkpointLocation", ckpt).trigger(availableNow=True).start(), f"{work}/checkpoint")
+    return spark.read.schema(windows.schema).parquet(f"{work}/hourly")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch.select(F.col("window.start").alias("window_start"),
-                                      F.col("lines").cast("bigint"),
-                                      F.col("revenue").cast(MONEY)), batch_id)
 
-    run_available(lambda ckpt: windows.writeStream.outputMode("update").foreachBatch(write)
-                  .option("checkpointLocation", ckpt).trigger(availableNow=True).start(),
-                  f"{work}/checkpoint")
-    return sink.read(spark)
+def close_windows(spark: SparkSession, items: DataFrame, landing: str) -> None:
+    """End a stream: land one row so far ahead of ``items`` that every window with sales becomes final.
+
+    Its own window stays open and is never written.
+    """
+    end = items.agg((F.max("created_at") + F.expr(f"INTERVAL {LATENESS}") + F.expr("INTERVAL 2 HOURS")).alias("created_at"))
+    fields = {"id": F.lit(-1), "created_at": F.col("created_at"), "sale_price": F.lit(0.0)}
+    land_files(end.where("created_at is not null").select(
+        *[fields.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in SOURCE_FIELDS["order_items"]]), landing, "end")
+
+
+def streaming_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all order items, then end the stream, which makes its last windows final."""
+    work = new_run_folder(spark, "stream-hourly")
+    items = read_source(spark, folder, "order_items")
+    land_files(items, f"{work}/landing", "items")
+    add_hourly_revenue(spark, f"{work}/landing", work)
+    close_windows(spark, items, f"{work}/landing")
+    return add_hourly_revenue(spark, f"{work}/landing", work)
 
 
 # -- item dedupe --------------------------------------------------------------------
