@@ -9,11 +9,9 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer, normalizers
 
-#: Distinct words whose ids a Python worker keeps, and the longest of them: about 40 MB, 65 MB at most.
-WORDS_KEPT = 250_000
+#: Distinct words whose ids a Python worker keeps, and the longest of them: about 70 MB, 115 MB at most.
+WORDS_KEPT = 450_000
 LONGEST_KEPT = 64
-#: Marks for words met once. Half of all distinct words never come back, and only those that do are kept.
-MARKS = 1 << 22
 _ENCODERS: dict[str, Callable[[bytes], bytes]] = {}
 
 
@@ -32,7 +30,6 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, spec: dict):
         super().__init__()
-        self.met = bytearray(MARKS)
         self.tokenizer = self.plain = tokenizer
         steps = (spec.get("normalizer") or {}).get("normalizers", [])
         if {x["type"] for x in steps} == {"NFC", "Replace", "Lowercase"}:
@@ -48,11 +45,8 @@ class _WordIds(dict):
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
-        if len(self) < WORDS_KEPT and len(word) <= LONGEST_KEPT:
-            mark = hash(word) % MARKS
-            if self.met[mark]:
-                self[word] = ids
-            self.met[mark] = 1
+        if len(self) < WORDS_KEPT and len(word) <= LONGEST_KEPT:  # frequent words come early
+            self[word] = ids
         return ids
 
 
