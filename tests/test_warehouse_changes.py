@@ -71,6 +71,29 @@ def test_a_merge_keeps_the_user_and_adds_what_cannot_match(spark, tmp_path):
         (9, None, "Shipped", DAYS[0], "other"), (9, None, "Shipped", DAYS[0], "u9")]
 
 
+def test_changes_between_versions_count_copies_and_lead_from_one_to_the_other(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    twice = (7, None, "Shipped", DAYS[0])
+    before = warehouse.publish(star(spark, [*FIRST, twice, twice], [("a", "hat")]))
+    after = warehouse.publish(star(spark, [*FIRST[1:], twice, (0, "a", "Returned", DAYS[0])], [("a", "hat"), ("b", "cap")]))
+    short = lambda df: sorted((r.change, r.copies, r.order_id, r.status) for r in df.collect())
+    assert short(warehouse.changes("fact_order_items", before, after)) == [
+        ("added", 1, 0, "Returned"), ("removed", 1, 0, "Shipped"), ("removed", 1, 7, "Shipped")]
+    assert short(warehouse.changes("fact_order_items", after, before)) == [
+        ("added", 1, 0, "Shipped"), ("added", 1, 7, "Shipped"), ("removed", 1, 0, "Returned")]
+    assert warehouse.changes("fact_order_items", after, after).isEmpty()
+    assert [(r.change, r.product_key) for r in warehouse.changes("dim_products", before, after).collect()] == [("added", "b")]
+
+
+def test_changes_read_only_days_that_differ(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    before = warehouse.publish(star(spark, FIRST))
+    after = warehouse.publish(star(spark, [(3, "a", "Returned", DAYS[3])]), [DAYS[3], None])
+    changes = warehouse.changes("fact_order_items", before, after)
+    assert {f.split("created_at_partition=")[1].split("/")[0] for f in changes.inputFiles()} == {"2024-05-04", "__HIVE_DEFAULT_PARTITION__"}
+    assert sorted((r.change, r.order_id) for r in changes.collect()) == [("added", 3), ("removed", 3), ("removed", 8)]
+
+
 def test_the_date_bound_and_conflicts(spark, tmp_path):
     load.merge_and_publish(spark, str(tmp_path), star(spark, FIRST))
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")

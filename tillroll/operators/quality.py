@@ -44,7 +44,7 @@ class Rule:
         if self.kind == "in_set":
             return c.isNotNull() & ~c.isin(*self.values)
         if self.kind == "regex":
-            return c.isNotNull() & ~F.regexp_like(c, F.lit(self.pattern))
+            return c.isNotNull() & ~F.regexp_like(c, F.lit(_whole_value(self.pattern)))
         raise ValueError(f"{self.kind} is not a value rule")
 
 
@@ -89,8 +89,6 @@ def validate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     value_rules = [r for r in rules if r.kind in ("not_null", "between", "in_set", "regex")]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, rule in enumerate(value_rules):
-        if rule.kind == "regex":
-            rule = Rule("regex", rule.column, pattern=_whole_value(rule.pattern))
         aggs.append(F.count_if(rule.violation()).alias(f"_bad{i}"))
     base = df.agg(*aggs)
     entries = []
@@ -131,6 +129,31 @@ def validate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
         (F.col("unexpected_count") == 0).alias("success"))
 
 
+def with_broken_rules(df: DataFrame, rules: list[Rule], name: str) -> DataFrame:
+    """``df`` with the value and uniqueness rules that each row breaks, in an array column ``name``.
+
+    An entry holds ``rule``, ``column_name`` and ``bad_value``, the column's value as text.
+    Rows that break none have an empty array. Values that repeat are counted first and joined
+    back, so a value that fills much of the table is never gathered in one place.
+    """
+    broken, flags = [], []
+    for i, rule in enumerate(rules):
+        if rule.kind == "of_type":
+            continue
+        if rule.kind == "unique":
+            flag, value = f"_repeated{i}", f"_value{i}"
+            repeated = (df.groupBy(F.col(rule.column).alias(value)).agg(F.count("*").alias(flag))
+                        .where(F.col(value).isNotNull() & (F.col(flag) > 1)))
+            df = df.join(repeated, F.col(rule.column) == F.col(value), "left").drop(value)
+            flags.append(flag)
+            violation = F.col(flag).isNotNull()
+        else:
+            violation = rule.violation()
+        broken.append(F.when(violation, F.struct(F.lit(rule.kind).alias("rule"), F.lit(rule.column).alias("column_name"),
+                                                 F.col(rule.column).cast("string").alias("bad_value"))))
+    return df.withColumn(name, F.array_compact(F.array(*broken))).drop(*flags)
+
+
 def _empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "table_name string, rule_no int, rule string, column_name string, "

@@ -9,6 +9,7 @@ Layout under a lake root::
     raw/YYYY/MM/DD/<table>.csv        landed source extracts
     clean/YYYY/MM/DD/<table>          silver Parquet
     modeling/YYYY/MM/DD/<table>       gold Parquet
+    quarantine/YYYY/MM/DD/<table>     gold rows that a load set aside
     staging/staging_<table>           gold cast to warehouse types
     run_log/load_date=<date>          row counts and failed rules of each load
     warehouse/                        published versions and commit log
@@ -29,6 +30,7 @@ from tillroll.operators.upsert import Scope, changing_rows, raise_conflicts, ups
 from tillroll.plans import cleaning
 from tillroll.plans.gates import check_sources, load_gate_report
 from tillroll.plans.pipeline import Silver, model
+from tillroll.plans.quarantine import read_quarantine, set_aside
 from tillroll.schemas import FACT_PARTITION_COLUMN, GOLD_FIELDS, SILVER_FIELDS, SOURCE_FIELDS
 from tillroll.session import checkpoint_root
 from tillroll.sources import zones
@@ -229,7 +231,8 @@ class LoadResult:
 
 def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date: str,
                    enforce_gates: bool = True, stop_after: str | None = None,
-                   merge_from: str = MERGE_RANGE_START, fail_loudly: bool = False) -> LoadResult:
+                   merge_from: str = MERGE_RANGE_START, fail_loudly: bool = False,
+                   quarantine: bool = False) -> LoadResult:
     """One daily run for ``load_date``.
 
     Orders dated before ``merge_from`` are never updated. With ``fail_loudly`` a failed
@@ -238,7 +241,8 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
     ``stop_after`` ends the run after the named stage (land, clean, model),
     as an operator stopping a run would. With ``enforce_gates`` a failed
     load gate stops the run before staging and leaves the warehouse as it
-    was; otherwise the gate is only reported.
+    was; otherwise the gate is only reported. With ``quarantine`` rows that break
+    a rule are set aside and all others loaded; only wrong types still fail the gate.
     """
     check_sources(spark, sources.as_dict())
     counts: RunCounts = {}
@@ -257,13 +261,16 @@ def run_daily_load(spark: SparkSession, sources: Sources, lake: str, load_date:
     for rule in failed:
         log.warning("load gate %s: failed %s", load_date, rule.asDict())
     counts |= {("failed_rules", t): sum(r["table_name"] == t for r in failed) for t in GOLD_TABLES}
-    if failed and enforce_gates:
+    if enforce_gates and any(r["rule"] == "of_type" or not quarantine for r in failed):
         log.error("load gate failed %d rule(s) for %s", len(failed), load_date)
         write_run_log(spark, lake, load_date, counts)
         result = LoadResult(load_date, "failed", "load_gate", report)
         if fail_loudly:
             enforce_result(result)
         return result
+    if quarantine:
+        gold = set_aside(spark, gold, lake, load_date)
+        counts |= {("quarantined", t): read_quarantine(spark, lake, load_date, t).count() for t in GOLD_TABLES}
     staged = stage(spark, gold, lake)
     version = merge_and_publish(spark, lake, staged, merge_from, counts)
     published = Warehouse(spark, f"{lake.rstrip('/')}/warehouse").tables(version)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.operators.upsert import upsert
-from tillroll.plans import audits, load, modeling
+from tillroll.plans import audits, load, modeling, quarantine
 from tillroll.plans.load import MERGE_RULES, gold_columns
 from tillroll.plans.pipeline import clean, model, next_day_star_from_folder, star_from_folder
 from tillroll.session import new_run_folder
@@ -90,20 +90,35 @@ def rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return load.zone_counts(spark, lake, LOAD_DATE)
 
 
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a day with its bad rows set aside; returns these rows' keys and what is wrong with them."""
+    lake = _lake(spark, "quarantine")
+    load.run_daily_load(spark, read_sources(spark, folder), lake, LOAD_DATE, quarantine=True, fail_loudly=True)
+    return quarantine.reasons(spark, lake, LOAD_DATE)
+
+
+def _two_days(spark: SparkSession, folder: str, purpose: str) -> str:
+    """Load two consecutive days, with gates reported only, into a lake."""
+    lake = _lake(spark, purpose)
+    for load_date, read in ((LOAD_DATE, read_sources), (NEXT_DATE, read_next_day_sources)):
+        load.run_daily_load(spark, read(spark, folder), lake, load_date, enforce_gates=False)
+    return lake
+
+
 def two_day_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load two consecutive days with gates reported only; the fact after day 2."""
-    lake = _lake(spark, "two-day")
-    load.run_daily_load(spark, read_sources(spark, folder), lake, LOAD_DATE, enforce_gates=False)
-    load.run_daily_load(spark, read_next_day_sources(spark, folder), lake, NEXT_DATE,
-                        enforce_gates=False)
-    return Warehouse(spark, f"{lake}/warehouse").table("fact_order_items")
+    """The fact after the second of two daily loads."""
+    return Warehouse(spark, f"{_two_days(spark, folder, 'two-day')}/warehouse").table("fact_order_items")
+
+
+def warehouse_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that the second of two daily loads added to the warehouse or removed from it."""
+    warehouse = Warehouse(spark, f"{_two_days(spark, folder, 'change-feed')}/warehouse")
+    return warehouse.changes("fact_order_items", *warehouse.versions())
 
 
 def load_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each stage of two consecutive daily loads, from the log that both write."""
-    lake = _lake(spark, "run-log")
-    for load_date, read in ((LOAD_DATE, read_sources), (NEXT_DATE, read_next_day_sources)):
-        load.run_daily_load(spark, read(spark, folder), lake, load_date, enforce_gates=False)
+    lake = _two_days(spark, folder, "run-log")
     return load.read_run_log(spark, lake).where("stage <> 'modelled'")
 
 

@@ -141,6 +141,25 @@ class Warehouse:
         first, last = _range(start, end)
         return self.fact_days([first + dt.timedelta(n) for n in range((last - first).days + 1)])
 
+    def changes(self, table: str, before: str, after: str) -> DataFrame:
+        """Rows of a table that one published version has more often than another.
+
+        ``change`` is "added" for rows with more copies in ``after`` and "removed" for those with
+        fewer, ``copies`` the difference. NULL equals NULL. Days of the fact that both versions
+        take from the same folder are not read.
+        """
+        if table == FACT:
+            old, new = self._fact_days(before), self._fact_days(after)
+            days = [d and dt.date.fromisoformat(d) for d in old.keys() | new.keys() if old.get(d) != new.get(d)]
+            sides = self.fact_days(days, before), self.fact_days(days, after)
+        else:
+            sides = self.table(table, before), self.table(table, after)
+        columns = sides[0].columns
+        copies = (sides[0].withColumn("_copies", F.lit(-1)).union(sides[1].withColumn("_copies", F.lit(1)))
+                  .groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0"))
+        return copies.select(F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("change"),
+                             F.abs("_copies").alias("copies"), *columns)
+
     def publish(self, tables: dict[str, DataFrame], changed_days: Sequence[dt.date | None] | None = None) -> str:
         """Write all four tables as a new version, then commit it.
 
