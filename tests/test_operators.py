@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import content_hash, null_safe_hash
@@ -87,6 +88,18 @@ def test_upsert_fails_on_multiple_match(spark):
     assert conflicts(target, source, ["order_id", "product_key"]).collect()[0].match_count == 2
     with pytest.raises(MergeConflictError):
         upsert(target, source, ["order_id", "product_key"])
+    unchecked = upsert(target, source, ["order_id", "product_key"], check=False)
+    with pytest.raises(SparkRuntimeException, match="several source rows: order_id=1 product_key=a"):
+        unchecked.select("status").collect()
+
+
+def test_doubled_source_rows_that_match_nothing_are_all_inserted(spark):
+    d, keys = dt.date(2024, 5, 1), ["order_id", "product_key"]
+    target = _fact(spark, [(1, "a", "Shipped", None, d), (None, "a", "Shipped", None, d), (2, "b", "Shipped", None, None)])
+    source = _fact(spark, [(None, "a", "Shipped", None, d)] * 2 + [(2, "b", "Complete", None, None)] * 2 + [(7, "x", "Complete", None, d)] * 2)
+    merged = upsert(target, source, keys, scope=Scope("day", "2015-01-01"), check=False)
+    assert merged.count() == 9
+    assert merged.where("order_id = 1").first().status == "Shipped"
 
 
 @pytest.mark.parametrize("day, dow, week, iso, last", [

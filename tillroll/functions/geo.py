@@ -1,4 +1,4 @@
-"""Great-circle distance."""
+"""Great-circle distance and a grid around the sphere."""
 
 from __future__ import annotations
 
@@ -14,3 +14,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def sphere_cell(latitude: Column, longitude: Column, size: float) -> Column:
+    """The cube, of the given width, that holds a place on the unit sphere: three whole numbers."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return F.array(*[F.floor(x / size) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))])

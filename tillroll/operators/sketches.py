@@ -42,21 +42,17 @@ def heavy_hitters(df: DataFrame, item: str, weight: str | None, share: float) ->
     table is ever built. Items are reported when their exact weight reaches
     three quarters of the share, inside the accepted band.
     """
-    units = df.where(F.col(item).isNotNull())
-    if weight is not None:
-        units = units.select(F.explode(F.array_repeat(F.col(item), F.col(weight).cast("int")))
-                             .alias(item))
-    else:
-        units = units.select(item)
-    candidates = (units.freqItems([item], share / 2)
+    lines = df.where(F.col(item).isNotNull()).select(item, (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"))
+    repeated = lines.select(F.explode(F.array_repeat(F.col(item), F.col("_weight").cast("int"))).alias(item)) if weight else lines
+    candidates = (repeated.freqItems([item], share / 2)
                   .select(F.explode(F.col(f"{item}_freqItems")).alias(item))
                   .withColumn("_candidate", F.lit(True)))
-    # Units of non-candidates collapse into one NULL group, so the grouped
-    # table has at most one row per candidate plus one, and the grand total
-    # is a window over that bounded table.
-    tagged = units.join(F.broadcast(candidates), item, "left").select(
-        F.when(F.col("_candidate"), F.col(item)).alias(item))
-    counts = tagged.groupBy(item).agg(F.count(F.lit(1)).alias("_units"))
+    # Other items collapse into one NULL group, so the grouped table has at
+    # most one row per candidate plus one, and the grand total is a window
+    # over that bounded table.
+    tagged = lines.join(F.broadcast(candidates), item, "left").select(
+        F.when(F.col("_candidate"), F.col(item)).alias(item), "_weight")
+    counts = tagged.groupBy(item).agg(F.sum("_weight").alias("_units"))
     counts = counts.withColumn("_total", F.sum("_units").over(Window.partitionBy()))
     return (counts.where(F.col(item).isNotNull()
                          & (F.col("_units") >= 0.75 * share * F.col("_total")))

@@ -5,10 +5,12 @@ source on the match condition, with a presence flag on each side: matched
 rows take the source's values for the update columns (NULL overwrites),
 unmatched source rows are inserted whole, unmatched target rows are kept.
 Nothing is deleted. A target row matched by two or more source rows is an
-error, as in SQL MERGE; the check runs before anything is written.
+error, as in SQL MERGE: source rows are counted per key in the join's own
+shuffle, and a conflict stops whatever reads the merged table.
 
-Target rows outside the optional scope can never match, so they bypass the
-join and are appended unchanged: only in-scope rows are shuffled.
+Rows that can never match (NULL keys, or outside the optional scope) pass
+through the same join, so that each input is computed once. They are spread
+over all tasks by their content.
 """
 
 from __future__ import annotations
@@ -75,33 +77,32 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
     ``update_columns`` (default: all non-key columns) take the source value
     on a match; other columns keep the target value. Keys compare with
-    ``=``, so NULL never matches.
+    ``=``, so NULL never matches. With ``check`` conflicts are looked for at
+    once, and raise :class:`MergeConflictError`; without it reading the
+    result fails if there are any, and both inputs are read only once.
     """
-    keys = list(keys)
-    columns = target.columns
+    keys, columns = list(keys), target.columns
     update = set(update_columns if update_columns is not None else
                  [c for c in columns if c not in keys])
     if check:
         check_conflicts(target, source, keys, scope)
-    target_in = _in_scope(target, keys, scope)
-    t = target.where(target_in).select(*[F.col(c).alias(f"t_{c}") for c in columns],
-                                       F.lit(True).alias("_t"))
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns],
-                      _in_scope(source, keys, scope).alias("_s_in"), F.lit(True).alias("_s"))
-    on = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys] + [F.col("_s_in")]
-    joined = t.join(s, on, "full_outer")
-    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    from_target = F.col("_t").isNotNull()
-    out = []
-    for c in columns:
-        if c in update:
-            value = F.when(matched | ~from_target, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
-        else:
-            value = F.when(from_target, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}"))
-        out.append(value.alias(c))
-    merged = joined.select(*out)
-    untouched = target.where(~F.coalesce(target_in, F.lit(False)))
-    return merged.unionByName(untouched)
+
+    def side(df: DataFrame, prefix: str, sign: int) -> DataFrame:
+        inside = F.coalesce(_in_scope(df, keys, scope), F.lit(False))
+        apart = F.when(inside, 0).otherwise(sign * (1 + F.pmod(F.xxhash64(*columns), F.lit(1 << 20))))
+        return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in columns], apart.alias(f"{prefix}_apart"), F.lit(True).alias(f"_{prefix}"))
+
+    on = [*keys, "_apart"]  # the signs keep rows apart that must not match
+    t, s = side(target, "t_", 1), side(source, "s_", -1)
+    s = s.withColumn("_alike", F.count(F.lit(1)).over(Window.partitionBy(*[f"s_{k}" for k in on])))
+    joined = t.join(s, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in on], "full_outer")
+    from_target, from_source = F.col("_t_").isNotNull(), F.col("_s_").isNotNull()
+    conflict = F.raise_error(F.concat_ws(" ", F.lit("merge would match one target row with several source rows:"),
+                                         *[F.concat(F.lit(f"{k}="), F.col(f"t_{k}").cast("string")) for k in keys]))
+    joined = joined.where(F.when(from_target & from_source & (F.col("_alike") > 1), conflict.cast("boolean")).otherwise(True))
+    return joined.select(*[
+        F.when(from_source if c in update else ~from_target, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
+        for c in columns])
 
 
 def changing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -141,7 +141,7 @@ def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def _merge(table: str, target: DataFrame, source: DataFrame) -> DataFrame:
     keys, update, scope = MERGE_RULES[table]
     return upsert(target.select(*gold_columns(table)), source.select(*gold_columns(table)),
-                  keys, update, scope)
+                  keys, update, scope, check=False)
 
 
 def merge_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def merge_fact_by_product_id(spark: SparkSession, folder: str) -> DataFrame:
     source = modeling.fact_product_ids(two.fact_order_items, two.dim_products)
     columns = gold_columns("fact_order_items") + ["product_id"]
     merged = upsert(target.select(*columns), source.select(*columns), ["order_id", "product_id"],
-                    update_columns=[c for c in columns if c not in ("order_id", "product_id")])
+                    update_columns=[c for c in columns if c not in ("order_id", "product_id")], check=False)
     return merged.select(*gold_columns("fact_order_items"))
 
 

@@ -32,6 +32,8 @@ def customer_segments(lifetime: DataFrame, as_of: dt.date = LOAD_CUTOFF, k: int
     features = buyers.select(
         "*", F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("_r"),
         F.log1p("frequency").alias("_f"), F.log1p(F.coalesce("monetary", F.lit(0.0))).alias("_m"))
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint()  # every iteration reads them
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -17,10 +17,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillroll.functions.dates import key_to_date, month_text, utc_date
-from tillroll.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tillroll.functions.geo import EARTH_RADIUS_KM, haversine_km, sphere_cell
 from tillroll.functions.money import MONEY, as_money, money_sum
 from tillroll.functions.text import ORDER_STATUSES, canonical_status, status_rank
-from tillroll.operators.ranking import lower_median, with_positions
+from tillroll.operators.ranking import with_positions
 from tillroll.plans import cleaning
 from tillroll.plans.calendar import build_dim_date
 from tillroll.plans.pipeline import clean, model, star_from_folder
@@ -449,19 +449,15 @@ def lead_times(fact: DataFrame) -> DataFrame:
         month_text("created_at_partition").alias("month"),
         F.datediff(key_to_date("shipped_at"), key_to_date("created_at")).alias("ship_days"),
         F.datediff(key_to_date("delivered_at"), key_to_date("shipped_at")).alias("deliver_days"))
-    stats = lines.groupBy("month").agg(
+    median = "cast(percentile_disc(0.5) within group (order by {0}_days) as int) as median_{0}_days"  # the lower one
+    return lines.groupBy("month").agg(
         F.count("ship_days").alias("shipped_lines"),
         F.avg("ship_days").alias("avg_ship_days"),
+        F.expr(median.format("ship")),
         F.max("ship_days").alias("max_ship_days"),
         F.count("deliver_days").alias("delivered_lines"),
-        F.avg("deliver_days").alias("avg_deliver_days"))
-    ship_median = lower_median(lines, ["month"], "ship_days", "median_ship_days")
-    deliver_median = lower_median(lines, ["month"], "deliver_days", "median_deliver_days")
-    out = stats.join(ship_median, "month", "left").join(deliver_median, "month", "left")
-    return out.select("month", "shipped_lines", "avg_ship_days",
-                      F.col("median_ship_days").cast("int"), F.col("max_ship_days").cast("int"),
-                      "delivered_lines", "avg_deliver_days",
-                      F.col("median_deliver_days").cast("int"))
+        F.avg("deliver_days").alias("avg_deliver_days"),
+        F.expr(median.format("deliver")))
 
 
 def fulfilment_lead_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,15 +504,9 @@ def center_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return center_year_shipments(star.fact_order_items, star.dim_distributions)
 
 
-def _cell(size: float) -> list[Column]:
-    """The cube, of the given width, that holds a place on the unit sphere."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    return [F.floor(x / size) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-
-
 def _around(centers: DataFrame, size: float) -> DataFrame:
     """For every cube, the centres in it and in the 26 cubes around it."""
-    cells = F.array(*_cell(size))
+    cells = sphere_cell(F.col("latitude"), F.col("longitude"), size)
     shifts = F.array(*[F.array(*map(F.lit, x)) for x in itertools.product((-1, 0, 1), repeat=3)])
     placed = centers.withColumn("_cell", F.explode(F.transform(shifts, lambda by: F.zip_with(cells, by, lambda x, step: x + step))))
     return placed.groupBy("_cell").agg(F.collect_list(F.struct("distribution_center_id", "latitude", "longitude")).alias("_centers"))
@@ -541,7 +531,7 @@ def nearest_centers(users: DataFrame, centers: DataFrame) -> DataFrame:
         distances = F.transform("_centers", lambda x: F.struct(
             haversine_km(F.col("latitude"), F.col("longitude"), x["latitude"], x["longitude"]).alias("distance_km"),
             x["distribution_center_id"].alias("distribution_center_id")))
-        looked = (left.withColumn("_cell", F.array(*_cell(size))).join(_around(centers, size), "_cell", "left")
+        looked = (left.withColumn("_cell", sphere_cell(F.col("latitude"), F.col("longitude"), size)).join(_around(centers, size), "_cell", "left")
                   .select("user_id", "latitude", "longitude", F.array_min(distances).alias("best")))
         if size >= WHOLE_SPHERE:
             found.append(looked.where("best is not null"))
