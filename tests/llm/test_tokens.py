@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import rows
 from tillroll.llm import packing, planes, token_counts
-from tillroll.llm.tokens import encoder, tokenizer_path
+from tillroll.llm.tokens import encoder, forget_words, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,13 @@ def test_encoder_gives_the_tokenizers_ids(text, name):
     assert np.frombuffer(encoder(path)(text.encode()), "<u4").tolist() == expected
 
 
+def test_forgotten_words_are_encoded_again():
+    path = tokenizer_path("word_bpe_49k.json")
+    before = encoder(path)(b"some words, some more")
+    forget_words()
+    assert encoder(path)(b"some words, some more") == before
+
+
 def test_packing_places_every_token_once(spark, corpus_folder, ids):
     found = packing.packed_pieces(spark, corpus_folder).orderBy("sequence_id", "offset").collect()
     filled, done = {}, dict.fromkeys(ids, 0)

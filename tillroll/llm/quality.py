@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm.storage import read_table, stored
+from tillroll.llm.tokens import forget_words
 from tillroll.llm.words import run_hashes, slices, whole_runs, word_hashes
 
 #: Most labelled documents that a model is fitted on; more are sampled by a hash of their id.
@@ -72,6 +73,7 @@ def _summed(texts: pa.Array) -> list[np.ndarray]:
 def statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the statistics of every text; a NULL text counts as empty."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for at, texts in slices(batch["text"]):
                 yield pa.RecordBatch.from_arrays(

@@ -63,3 +63,8 @@ def encoder(path: str) -> Callable[[bytes], bytes]:
         else:
             _ENCODERS[path] = lambda text: np.array(ids(text.decode()), "<u4").tobytes()
     return _ENCODERS[path]
+
+
+def forget_words() -> None:
+    """Free what this worker keeps for tokenizing, at the start of other work that needs the memory."""
+    _ENCODERS.clear()
