@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, rows, shingles, similarity
@@ -136,6 +137,25 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(5))
 
 
+def test_queries_are_answered_as_they_stream_by():
+    vectors = np.random.default_rng(2).normal(size=(60, 8))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    taken = []
+
+    def batches():
+        for asks, start, end in [(False, 0, 30), (False, 30, 60), (True, 0, 30), (True, 30, 60)]:
+            taken.append(start)
+            ids = list(range(start, end))
+            yield pa.RecordBatch.from_pydict({
+                "vec_id": ids, "unit": units[start:end].tolist(), "copies": [1] * len(ids), "shard": [0] * len(ids),
+                "width": [8] * len(ids), "asks": [asks] * len(ids)})
+
+    answers = near_vectors._answer(batches())
+    first = next(answers)
+    assert len(taken) == 3  # the last queries are not held in memory yet
+    assert first["vec_id"].to_pylist() + next(answers)["vec_id"].to_pylist() == list(range(60))
+
+
 def test_empty_tables_give_empty_results(nothing):
     assert repeats.without_repeats(nothing).count() == 0
     assert line_repeats.without_repeated_lines(nothing).count() == 0

@@ -1,16 +1,16 @@
 """Near-duplicate embeddings: graphs per shard, asked by every vector.
 
-Vectors are dealt into shards of bounded size. Every shard builds a navigable graph,
-widens its beam until an audit finds what lies at the threshold, and answers blocks of
-queries; each task holds one graph and one block. Found pairs are verified in double
-precision. A query reports how many vectors it is linked to, and of each group of close
+Vectors are dealt into shards of bounded size. The task of a shard builds a navigable graph
+of its vectors, widens the beam until an audit finds what lies at the threshold, and answers
+all queries as they stream by: it holds one graph and one batch of queries, and no graph is
+ever moved. Found pairs are verified in double precision. A query reports how many vectors it is linked to, and of each group of close
 vectors only the leader, to which all of the group are linked. So thousands of copies
 make thousands of rows, not millions, and no connection is lost.
 """
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm.columns import worked_out_once
 from tillroll.llm.storage import read_table, stored
+from tillroll.llm.vector_blocks import matrix
 from tillroll.llm.vector_graph import VectorGraph
 from tillroll.operators.components import connected
 
 THRESHOLD = 0.9
-VECTORS_PER_SHARD = 20_000
+#: A graph of so many vectors of 64 components takes about 100 MB. Every query is copied once for each shard.
+VECTORS_PER_SHARD = 50_000
 LEAST_SHARDS = 6
 
 
@@ -40,33 +42,47 @@ def unit_vector(vector: Column) -> Column:
     return worked_out_once(worked_out_once(F.transform(vector, lambda x: x.cast("double")), scaled), shortened)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return np.stack(table["unit"].to_pylist()).astype(np.float64)
-
-
-def _build(table: pa.Table) -> pa.Table:
-    order = np.argsort(table["vec_id"].to_numpy(), kind="stable")
-    table = table.take(pa.array(order))
-    graph = VectorGraph(_matrix(table), THRESHOLD)
-    ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
-    return pa.table({"width": table["width"].slice(0, 1), "shard": table["shard"].slice(0, 1),
-                     "graph": pa.array([pickle.dumps((graph, ids, copies))], pa.binary())})
-
-
-def _ask(graphs: pa.Table, queries: pa.Table) -> pa.Table:
-    links, pairs = np.zeros(len(queries), np.int64), []
-    asked = queries["vec_id"].to_numpy()
-    units = _matrix(queries) if len(queries) else None
-    for blob in graphs["graph"].to_pylist() if len(queries) else []:
-        graph, ids, copies = pickle.loads(blob)
-        for node, who, marks in graph.within(units):
-            links[who] += marks @ copies[graph.members[node]]
-            pairs.append((who, np.full(len(who), ids[graph.nodes[node]])))
-    who, leaders = (np.concatenate([p[k] for p in pairs]) if pairs else np.zeros(0, np.int64) for k in (0, 1))
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the shard, the length of vectors or the kind of row changes."""
+    for batch in batches:
+        kinds = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "width", "asks")])
+        ends = [*np.flatnonzero((kinds[:, 1:] != kinds[:, :-1]).any(0)) + 1, batch.num_rows]
+        for start, end in zip([0, *ends], ends):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build each shard's graph from its vectors, which come first, then answer its queries as they pass."""
+    place, vectors, graph = None, [], None
+    for rows in _stretches(batches):
+        here = rows["shard"][0].as_py(), rows["width"][0].as_py()
+        if here != place:
+            place, vectors, graph = here, [], None
+        if not rows["asks"][0].as_py():
+            vectors.append(rows)
+            continue
+        if vectors:
+            graph, vectors = _build(pa.Table.from_batches(vectors)), []
+        if graph is not None:
+            yield _ask(*graph, rows)
+
+
+def _build(table: pa.Table) -> tuple[VectorGraph, np.ndarray, np.ndarray]:
+    return VectorGraph(matrix(table["unit"]), THRESHOLD), table["vec_id"].to_numpy(), table["copies"].to_numpy()
+
+
+def _ask(graph: VectorGraph, ids: np.ndarray, copies: np.ndarray, queries: pa.RecordBatch) -> pa.RecordBatch:
+    links, pairs = np.zeros(len(queries), np.int64), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for node, who, marks in graph.within(matrix(queries["unit"])):
+        links[who] += marks @ copies[graph.members[node]]
+        pairs.append((who, np.full(len(who), ids[graph.nodes[node]])))
+    who, leaders = (np.concatenate([p[k] for p in pairs]) for k in (0, 1))
     order = np.argsort(who, kind="stable")
     ends = np.searchsorted(who[order], np.arange(len(queries) + 1)).astype(np.int32)
-    return pa.table({"vec_id": pa.array(asked, pa.int64()), "links": pa.array(links, pa.int64()),
-                     "leaders": pa.ListArray.from_arrays(ends, pa.array(leaders[order], pa.int64()))})
+    found = pa.RecordBatch.from_pydict({"vec_id": queries["vec_id"], "links": pa.array(links), "leaders": pa.ListArray.from_arrays(
+        pa.array(ends), pa.array(leaders[order]))})
+    return found.filter(pa.array(links > 0))
 
 
 def linked_vectors(vectors: DataFrame) -> DataFrame:
@@ -83,13 +99,11 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     distinct = stored(units.drop("same").join(firsts, F.col("vec_id") == F.col("first_id"))
                       .select("vec_id", "unit", "copies", F.size("unit").alias("width")), "vector-distinct")
     shards = max(LEAST_SHARDS, -(-distinct.count() // VECTORS_PER_SHARD))
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    graphs = stored(dealt.groupBy("width", "shard").applyInArrow(_build, "width int, shard int, graph binary"), "vector-graphs")
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))  # a graph meets each block of queries, a query each shard
-    answers = (graphs.withColumn("block", every).groupBy("width", "shard", "block")
-               .cogroup(dealt.withColumnRenamed("shard", "block").withColumn("shard", every).groupBy("width", "shard", "block"))
-               .applyInArrow(_ask, "vec_id long, links long, leaders array<long>"))
-    answers = stored(answers.where("links > 0"), "vector-answers")
+    own, every = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    rows = (distinct.withColumn("shard", own).withColumn("asks", F.lit(False))
+            .union(distinct.withColumn("copies", F.lit(None)).withColumn("shard", every).withColumn("asks", F.lit(True))))
+    answers = stored(rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "width", "asks", "vec_id")
+                     .mapInArrow(_answer, "vec_id long, links long, leaders array<long>"), "vector-answers")
     counts = answers.groupBy("vec_id").agg((F.sum("links") - 1).alias("links"))  # less the vector itself
     joined = connected(answers.select(F.col("vec_id").alias("u"), F.explode("leaders").alias("v")))
     found = (firsts.select("same", "first_id").join(counts, F.col("first_id") == F.col("vec_id")).drop("vec_id")

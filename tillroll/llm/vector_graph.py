@@ -107,7 +107,7 @@ class VectorGraph:
         for layer in range(heights.max() + 1):
             here = np.flatnonzero(heights >= layer)
             if layer == len(self.layers):
-                self.layers.append((np.full((len(self.nodes), LINKS), -1), np.full((len(self.nodes), LINKS), -2, np.float32)))
+                self.layers.append((np.full((len(self.nodes), LINKS), -1, np.int32), np.full((len(self.nodes), LINKS), -2, np.float32)))
                 self.entries.append(int(numbers[here[0]]))
             ids = np.tile(numbers[here], (len(here), 1))
             cosines = among[here][:, here]
