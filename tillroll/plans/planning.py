@@ -10,6 +10,7 @@ from tillroll.functions.dates import key_to_date, month_text
 from tillroll.functions.money import money_sum_or_zero
 from tillroll.functions.text import canonical_status
 from tillroll.plans.pipeline import star_from_folder
+from tillroll.session import new_run_folder
 
 BACKLOG_FROM, BACKLOG_TO = dt.date(2019, 1, 1), dt.date(2024, 12, 31)
 
@@ -56,37 +57,54 @@ def fulfilment_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return open_units(star.fact_order_items, star.dim_distributions, BACKLOG_FROM, BACKLOG_TO)
 
 
+LEVEL = ["time_level", "period", "product_level", "department", "category"]
+
+
+def _at_every_level() -> Column:
+    """One row for each of the nine levels that a row with year, month, department and category counts for."""
+    none = F.lit(None).cast("string")
+    times = [("all", F.lit("all")), ("year", F.col("year")), ("month", F.col("month"))]
+    products = [("all", none, none), ("department", F.col("department"), none), ("category", F.col("department"), F.col("category"))]
+    return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in zip(LEVEL, (F.lit(time), period, F.lit(product), *names))])
+                              for time, period in times for product, *names in products]))
+
+
+def _distinct_at_every_level(lines: DataFrame, who: str) -> DataFrame:
+    """How many different ``who`` each group has. Dealt by ``who`` first, so copies for the levels meet without moving."""
+    return (lines.where(F.col(who).isNotNull()).select("year", "month", "department", "category", who).repartition(who)
+            .select(who, _at_every_level()).distinct().groupBy(*LEVEL).agg(F.count("*").alias("found")))
+
+
 def sales_with_subtotals(fact: DataFrame, dim_products: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Gross, cancelled, returned and net sales at nine levels: all time, years and months, each
     for all products, departments and categories.
 
     ``time_level`` and ``product_level`` name the level of a row. Units and money add up from
-    level to level; orders and buyers don't, as one order can hold several categories. Lines
-    are first summed per order, buyer and category, so only these sums are repeated for the levels.
+    level to level, so they are summed per month and category first and only these sums are
+    repeated for the levels. Orders and buyers don't add up, as one order can hold several
+    categories; they are counted from lines that are worked out once and kept.
     """
     status = canonical_status("status")
-    lines = (fact.where("created_at_partition is not null")
-             .join(dim_products.select("product_key", "department", "category"), "product_key", "left")
-             .join(dim_users.select("user_key", "user_id"), "user_key", "left")
-             .groupBy(F.date_format("created_at_partition", "yyyy").alias("year"), month_text("created_at_partition").alias("month"),
-                      "department", "category", "order_id", "user_id")
-             .agg(F.sum("item_quantity").alias("units"), money_sum_or_zero("total_sale_price").alias("gross"),
-                  *[money_sum_or_zero(F.when(status == kind, F.col("total_sale_price"))).alias(kind.lower())
-                    for kind in ("Cancelled", "Returned")]))
-    levels = [[*time, *product] for time in ([], ["year"], ["year", "month"])
-              for product in ([], ["department"], ["department", "category"])]
-    summed = lines.groupingSets(levels, "year", "month", "department", "category").agg(
-        *[F.grouping(c).alias(f"any_{c}") for c in ("year", "month", "department", "category")],
-        F.sum("units").cast("bigint").alias("units"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"), *[money_sum_or_zero(c).alias(c) for c in ("gross", "cancelled", "returned")])
-
-    def level(outer: str, inner: str) -> Column:
-        return F.when(F.col(f"any_{outer}") == 1, "all").when(F.col(f"any_{inner}") == 1, outer).otherwise(inner)
-
-    return summed.select(
-        level("year", "month").alias("time_level"), F.coalesce("month", "year", F.lit("all")).alias("period"),
-        level("department", "category").alias("product_level"), "department", "category", "units", "orders", "buyers",
-        "gross", "cancelled", "returned", (F.col("gross") - F.col("cancelled") - F.col("returned")).cast("decimal(18,2)").alias("net"))
+    path = new_run_folder(fact.sparkSession, "sales-lines")
+    money = ["gross", "cancelled", "returned"]
+    (fact.where("created_at_partition is not null")
+     .join(dim_products.select("product_key", "department", "category"), "product_key", "left")
+     .join(dim_users.select("user_key", "user_id"), "user_key", "left")
+     .select(F.date_format("created_at_partition", "yyyy").alias("year"), month_text("created_at_partition").alias("month"),
+             "department", "category", "order_id", "user_id", F.col("item_quantity").alias("units"), F.col("total_sale_price").alias("gross"),
+             *[F.when(status == kind, F.col("total_sale_price")).alias(kind.lower()) for kind in ("Cancelled", "Returned")])
+     .write.parquet(path, compression="zstd"))
+    lines = fact.sparkSession.read.parquet(path)
+    sums = (lines.groupBy("year", "month", "department", "category")
+            .agg(F.sum("units").alias("units"), *[money_sum_or_zero(c).alias(c) for c in money])
+            .select(_at_every_level(), "units", *money))
+    summed = (sums.unionByName(_distinct_at_every_level(lines, "order_id").withColumnRenamed("found", "orders"), allowMissingColumns=True)
+              .unionByName(_distinct_at_every_level(lines, "user_id").withColumnRenamed("found", "buyers"), allowMissingColumns=True)
+              .groupBy(*LEVEL).agg(F.sum("units").cast("bigint").alias("units"),
+                                   *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("orders", "buyers")],
+                                   *[money_sum_or_zero(c).alias(c) for c in money]))
+    return summed.select(*LEVEL, "units", "orders", "buyers", *money,
+                         (F.col("gross") - F.col("cancelled") - F.col("returned")).cast("decimal(18,2)").alias("net"))
 
 
 def net_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
