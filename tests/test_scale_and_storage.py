@@ -8,6 +8,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans import planning
 from tillroll.operators.components import connected
 from tillroll.operators.ranking import with_positions
 from tillroll.plans.load import run_daily_load
@@ -65,3 +66,18 @@ def test_forecast_leaves_out_the_broken_week_and_counts_gaps(spark):
     row, = weekly_forecast(fact, spark.createDataFrame([("p", "hats")], "product_key string, category string")).collect()
     assert row.forecast_week == monday and row.weeks_of_history == 4
     assert 5 < row.recent_level < 10
+
+
+def test_subtotals_move_each_line_once_to_count_orders(spark):
+    lines = spark.createDataFrame([("2024", "2024-03", "Men", "Socks", 1), ("2024", "2024-03", "Men", "Jeans", 1)],
+                                  "year string, month string, department string, category string, order_id long")
+    counted = planning._distinct_at_every_level(lines, "order_id")
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # lines by order, then counts by group; never the copies for the levels
+    assert {(r.time_level, r.product_level, r.category): r.found for r in counted.collect()}["all", "department", None] == 1
+
+
+def test_landed_files_are_compressed(spark, tmp_path):
+    path = tmp_path / "t"
+    zones.write_csv(spark.range(1000), str(path))
+    assert [f.suffix for f in path.glob("part-*")] and all(f.suffix == ".gz" for f in path.glob("part-*"))
