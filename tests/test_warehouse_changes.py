@@ -8,8 +8,9 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.upsert import MergeConflictError
-from tillroll.plans import load, recommendations
+from tillroll.functions.hashing import full_keys, short_keys
+from tillroll.operators.upsert import MergeConflictError, changing_rows, with_changes
+from tillroll.plans import cleaning, load, recommendations
 from tillroll.schemas import GOLD_FIELDS, struct_from_fields
 from tillroll.sources.warehouse import DateRangeRequired, Warehouse, empty_table
 
@@ -71,6 +72,33 @@ def test_a_merge_keeps_the_user_and_adds_what_cannot_match(spark, tmp_path):
         (9, None, "Shipped", DAYS[0], "other"), (9, None, "Shipped", DAYS[0], "u9")]
 
 
+def test_a_merge_moves_the_fact_once_and_keeps_rows_that_are_up_to_date(spark, tmp_path):
+    # two lines share a key and a day; one of them has the new status already
+    old = lines(spark, [(1, "a", "Shipped", DAYS[0]), (1, "a", "Complete", DAYS[0]), (2, "a", "Shipped", DAYS[1])])
+    new = lines(spark, [(1, "a", "Complete", DAYS[0]), (2, "a", "Shipped", DAYS[2]), (3, None, "Shipped", DAYS[1])])
+    keys, update, scope = load.MERGE_RULES["fact_order_items"]
+    changing_rows(old, new, keys, "created_at_partition", update, scope).write.parquet(f"{tmp_path}/changes")
+    for parts in (1, 3):
+        merged = with_changes(old, spark.read.parquet(f"{tmp_path}/changes"), keys, "created_at_partition", update, parts)
+        assert merged._jdf.queryExecution().sparkPlan().toString().count("REBALANCE") == 1
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert seen(merged) == sorted([(1, "a", "Complete", DAYS[0], "u1"), (1, "a", "Complete", DAYS[0], "u1"),
+                                       (2, "a", "Shipped", DAYS[2], "u2"), (3, None, "Shipped", DAYS[1], "u3")], key=str)
+
+
+def test_short_keys_lose_nothing(spark):
+    keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcde\n" * 2, "a" * 31 + "\n", "a" * 16, "é", "", None]
+    short = short_keys(spark.createDataFrame([(k,) for k in keys], "product_key string"))
+    assert len(short.first().product_key) == 16
+    assert [r.product_key for r in full_keys(short, ["product_key"]).collect()] == keys
+
+
+def test_orders_missing_from_the_extract(spark):
+    items = spark.createDataFrame([(1,), (2,), (2,), (None,)], "order_id long")
+    orders = spark.createDataFrame([(1,), (3,), (None,)], "order_id long")
+    assert [r.order_id for r in cleaning.orders_not_extracted(items, orders).collect()] == [2]
+
+
 def test_changes_between_versions_count_copies_and_lead_from_one_to_the_other(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     twice = (7, None, "Shipped", DAYS[0])
