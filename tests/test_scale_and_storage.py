@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillroll.operators.components import connected
 from tillroll.operators.ranking import with_positions
 from tillroll.plans.load import run_daily_load
 from tillroll.plans.models import weekly_forecast
+from tillroll.plans.recommendations import recommend
 from tillroll.sources import zones
 from tillroll.sources.tables import read_sources
 from tillroll.sources.warehouse import Warehouse
@@ -81,3 +83,14 @@ def test_landed_files_are_compressed(spark, tmp_path):
     path = tmp_path / "t"
     zones.write_csv(spark.range(1000), str(path))
     assert [f.suffix for f in path.glob("part-*")] and all(f.suffix == ".gz" for f in path.glob("part-*"))
+
+
+def test_offers_are_summed_up_where_a_buyer_s_candidates_meet(spark):
+    sales = [(o, p, u, dt.date(2024, 1, 1)) for o, (u, p) in enumerate([("x", "a"), ("x", "b"), ("y", "b"), ("y", "c")])]
+    fact = spark.createDataFrame(sales, "order_id long, product_key string, user_key string, created_at_partition date")
+    products = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "product_key string, product_id long")
+    users = spark.createDataFrame([("x", 10), ("y", 20)], "user_key string, user_id long")
+    offered = recommend(fact, products, users)
+    plan = offered._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"partial_sum\(boost[^\n]*\n[^\n]*Exchange hashpartitioning\(user_id", plan)
+    assert sorted(map(tuple, offered.collect())) == [(10, 1, 3), (20, 1, 1)]

@@ -48,14 +48,18 @@ def recommend(fact: DataFrame, dim_products: DataFrame, dim_users: DataFrame, hi
     popular = with_positions(buyers, [F.desc("buyers"), F.col("product_id")], "place")
     # with as many more products as a buyer owns, enough new ones are always among them
     own = bought.groupBy("user_id").agg(F.count("*").alias("owned"))
+    columns = ["user_id", "product_id", "buyers", "boost", "is_owned"]
     best_sellers = (own.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned") + offers)).alias("place"))
-                    .join(popular, "place").select("user_id", "product_id", F.lit(0.0).alias("boost")))
-    linked = (bought.withColumnRenamed("product_id", "owned_id").join(partners(history, dim_products), "owned_id")
-              .select("user_id", "product_id", "boost"))
+                    .join(popular, "place").withColumns({"boost": F.lit(0.0), "is_owned": F.lit(False)}))
+    linked = (bought.withColumnRenamed("product_id", "owned_id")
+              .join(partners(history, dim_products).join(buyers, "product_id"), "owned_id").withColumn("is_owned", F.lit(False)))
+    known = bought.withColumns({"buyers": F.lit(0).cast("bigint"), "boost": F.lit(0.0), "is_owned": F.lit(True)})
+    candidates = best_sellers.select(*columns).union(linked.select(*columns)).union(known.select(*columns))
     ranked = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (best_sellers.union(linked).groupBy("user_id", "product_id").agg(F.sum("boost").alias("boost"))
-            .join(bought, ["user_id", "product_id"], "left_anti").join(buyers, "product_id")
-            .withColumn("score", F.col("buyers") * (1 + F.col("boost")))
+    # dealt by buyer before they are summed up: until then a task finds few that it could combine, and would hold them all
+    return (candidates.repartition("user_id").groupBy("user_id", "product_id")
+            .agg(F.sum("boost").alias("boost"), F.max("buyers").alias("buyers"), F.max("is_owned").alias("is_owned"))
+            .where("not is_owned").withColumn("score", F.col("buyers") * (1 + F.col("boost")))
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= offers)
             .select("user_id", "rank", "product_id"))
 
