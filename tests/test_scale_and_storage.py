@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import planning
 from tillroll.operators.components import connected
 from tillroll.operators.ranking import with_positions
+from tillroll.operators.upsert import conflicts
 from tillroll.plans.load import run_daily_load
 from tillroll.plans.models import weekly_forecast
 from tillroll.plans.recommendations import recommend
@@ -85,6 +86,14 @@ def test_landed_files_are_compressed(spark, tmp_path):
     assert [f.suffix for f in path.glob("part-*")] and all(f.suffix == ".gz" for f in path.glob("part-*"))
 
 
+def test_conflicts_are_counted_where_their_keys_meet(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "order_id long, product_key string")
+    found = conflicts(old, old.union(old.where("order_id = 2")), ["order_id", "product_key"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"partial_count\(1\)[^\n]*\n[^\n]*Exchange hashpartitioning\(order_id", plan)
+    assert [tuple(r) for r in found.collect()] == [(2, "b", 2)]
+
+
 def test_offers_are_summed_up_where_a_buyer_s_candidates_meet(spark):
     sales = [(o, p, u, dt.date(2024, 1, 1)) for o, (u, p) in enumerate([("x", "a"), ("x", "b"), ("y", "b"), ("y", "c")])]
     fact = spark.createDataFrame(sales, "order_id long, product_key string, user_key string, created_at_partition date")
