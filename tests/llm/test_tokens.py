@@ -7,11 +7,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import rows
 from tillroll.llm import packing, planes, token_counts
+from tillroll.llm.storage import read_table
 from tillroll.llm.tokens import encoder, forget_words, tokenizer_path
 
 
@@ -98,3 +100,20 @@ def test_words_count_alike_beyond_the_cache(monkeypatch):
     counts = token_counts.WordCounts([("\u2581", -3.0), ("a", -1.0), ("aa", -1.5)])
     assert [counts[x] for x in ("a", "aa", "aaa", "a", "a" * 200)] == [2, 2, 3, 2, 101]
     assert len(counts) <= 2 and "a" * 200 not in counts
+
+
+def test_workers_return_the_memory_of_large_batches(spark, corpus_folder):
+    def held(batches):
+        size = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+        for _ in batches:
+            before = size()
+            for megabytes in (12, 24, 12):  # freed at once
+                np.ones(megabytes * 125_000)
+            small = [np.ones(megabytes * 125_000) for megabytes in (10, 10, 10)]
+            keeper = bytearray(100_000)  # lies behind them and stays
+            del small
+            yield pa.RecordBatch.from_pydict({"pool": [pa.default_memory_pool().backend_name], "held": [size() - before], "kept": [len(keeper)]})
+
+    read_table(spark, corpus_folder, "documents")
+    row = spark.range(1, numPartitions=1).mapInArrow(held, "pool string, held long, kept long").first()
+    assert row.pool == "system" and row.held < 10_000_000

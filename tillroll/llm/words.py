@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are hashed together; they take about forty times that memory.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2 ** 63, 256, np.uint64)
 _powers = np.ones(1, np.uint64)
