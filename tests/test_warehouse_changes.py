@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import full_keys, short_keys
+from tillroll.operators.dedupe import survivor_of_repeated
+from tillroll.operators.marks import marks, with_mark
 from tillroll.operators.upsert import MergeConflictError, changing_rows, with_changes
 from tillroll.plans import cleaning, load, recommendations
-from tillroll.schemas import GOLD_FIELDS, struct_from_fields
+from tillroll.schemas import GOLD_FIELDS, SOURCE_FIELDS, struct_from_fields
 from tillroll.sources.warehouse import DateRangeRequired, Warehouse, empty_table
 
 DAYS = [dt.date(2024, 5, n) for n in range(1, 7)]
@@ -86,6 +88,37 @@ def test_a_merge_moves_the_fact_once_and_keeps_rows_that_are_up_to_date(spark, t
                                        (2, "a", "Shipped", DAYS[2], "u2"), (3, None, "Shipped", DAYS[1], "u3")], key=str)
 
 
+def test_a_merge_moves_only_rows_whose_hashes_differ(spark):
+    old = lines(spark, [(i, "a", "Shipped", DAYS[0]) for i in range(300)] + [(5, "a", "Complete", DAYS[0])])
+    new = lines(spark, [(i, "a", "Returned" if i == 7 else "Shipped", DAYS[0]) for i in range(301)]
+                + [(8, "a", "Shipped", DAYS[0]), (1, None, "Shipped", DAYS[0])])
+    keys, update, scope = load.MERGE_RULES["fact_order_items"]
+    found = changing_rows(old, new, keys, "created_at_partition", update, scope)
+    assert "getbit" in found._jdf.queryExecution().executedPlan().toString()
+    # one of two equal target keys changes; order 8 is a conflict, although its rows repeat the target's
+    assert sorted((r.order_id, r.product_key, r.status, r._matched, r._alike) for r in found.where("product_key is not null").collect()) == [
+        (5, "a", "Shipped", True, 1), (7, "a", "Returned", True, 1), (8, "a", "Shipped", True, 2), (8, "a", "Shipped", True, 2), (300, "a", "Shipped", False, 1)]
+    assert found.where("product_key is null and not _matched").count() == 1
+
+
+def test_marks_miss_no_hash(spark):
+    numbers = spark.range(-40_000, 40_000, 1).select("id", F.xxhash64("id").alias("hash"))
+    for value in ("id", "hash"):  # neighbouring values cover every bit of a byte
+        told = with_mark(numbers, F.col(value), marks(numbers.where("id % 7 = 0").select(value)))
+        assert told.where("id % 7 = 0 and not _marked").isEmpty()
+        assert told.where("id % 7 <> 0 and _marked").count() < 200
+
+
+def test_users_are_moved_to_be_cleaned_only_if_their_id_repeats(spark):
+    fields = dict(SOURCE_FIELDS["users"])
+    people = [(i, name) for i in range(50) for name in (["Ann", "Bo", None] if i % 10 == 3 else ["Cy"])]
+    users = spark.createDataFrame(people, "id long, first_name string").select(
+        *[F.col(c) if c in ("id", "first_name") else F.lit(None).cast(kind).alias(c) for c, kind in fields.items()])
+    cleaned = cleaning.clean_users(users, pick=survivor_of_repeated)
+    assert "getbit" in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.user_id, r.username) for r in cleaned.collect()) == [(i, "Ann" if i % 10 == 3 else "Cy") for i in range(50)]
+
+
 def test_short_keys_lose_nothing(spark):
     keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcde\n" * 2, "a" * 31 + "\n", "a" * 16, "é", "", None]
     short = short_keys(spark.createDataFrame([(k,) for k in keys], "product_key string"))
@@ -104,6 +137,7 @@ def test_changes_between_versions_count_copies_and_lead_from_one_to_the_other(sp
     twice = (7, None, "Shipped", DAYS[0])
     before = warehouse.publish(star(spark, [*FIRST, twice, twice], [("a", "hat")]))
     after = warehouse.publish(star(spark, [*FIRST[1:], twice, (0, "a", "Returned", DAYS[0])], [("a", "hat"), ("b", "cap")]))
+    assert "getbit" in warehouse.changes("fact_order_items", before, after)._jdf.queryExecution().executedPlan().toString()
     short = lambda df: sorted((r.change, r.copies, r.order_id, r.status) for r in df.collect())
     assert short(warehouse.changes("fact_order_items", before, after)) == [
         ("added", 1, 0, "Returned"), ("removed", 1, 0, "Shipped"), ("removed", 1, 7, "Shipped")]
