@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.corpus import rows
 from tillroll.llm import packing, planes, token_counts
 from tillroll.llm.storage import read_table
-from tillroll.llm.tokens import encoder, forget_words, tokenizer_path
+from tillroll.llm.tokens import _WordIds, encoder, forget_words, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,14 @@ def test_encoder_gives_the_tokenizers_ids(text, name):
     assert np.frombuffer(encoder(path)(text.encode()), "<u4").tolist() == expected
 
 
+def test_words_share_the_ids_of_their_lower_case_form():
+    path = tokenizer_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words = _WordIds(Tokenizer.from_file(path), json.load(file))
+    assert words[b"Hats,"] == words[b"HATS"] + words[b","]
+    assert {b"hats", b","} <= words.keys()
+
+
 def test_forgotten_words_are_encoded_again():
     path = tokenizer_path("word_bpe_49k.json")
     before = encoder(path)(b"some words, some more")
